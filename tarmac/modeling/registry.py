@@ -24,7 +24,9 @@ def input_fingerprint(spark: SparkSession, tables_dir: str,
     """Key of the training input: table paths with their sizes and modification times."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
+    from tarmac import __version__
+
+    parts = [__version__]
     for t in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{t}.parquet")
         fs = path.getFileSystem(conf)

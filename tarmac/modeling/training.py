@@ -26,6 +26,8 @@ from tarmac.schemas import FAMILIES, FIXED_PARAMS, GRIDS, LABEL, SEED
 
 # Candidates evaluated at once during cross-validation.
 CV_PARALLELISM = 4
+# Memory for node statistics per tree-growing pass: more nodes per pass, fewer passes.
+TREE_MEMORY_MB = 2048
 
 
 def penalty_scale(df: DataFrame, label: str = LABEL) -> float:
@@ -91,16 +93,19 @@ def make_estimator(candidate: Candidate, scale: float, arity: int,
     if candidate.family == "linear":
         return LinearRegression(regParam=linear_reg_param(p["regParam"], scale),
                                 elasticNetParam=p["elasticNetParam"], standardization=True,
-                                maxIter=100, tol=1e-9, **common)
+                                maxIter=100, tol=1e-6, **common)
     bins = max(int(p["maxBins"]), arity)
     if candidate.family == "tree":
-        return DecisionTreeRegressor(maxDepth=p["maxDepth"], maxBins=bins, seed=SEED, **common)
+        return DecisionTreeRegressor(maxDepth=p["maxDepth"], maxBins=bins, seed=SEED,
+                                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common)
     if candidate.family == "boosted":
         return GBTRegressor(maxDepth=p["maxDepth"], maxBins=bins, maxIter=p["maxIter"],
-                            stepSize=p["stepSize"], lossType=p["lossType"], seed=SEED, **common)
+                            stepSize=p["stepSize"], lossType=p["lossType"], seed=SEED,
+                            maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common)
     if candidate.family == "forest":
         return RandomForestRegressor(maxDepth=p["maxDepth"], maxBins=bins,
-                                     numTrees=p["numTrees"], seed=SEED, **common)
+                                     numTrees=p["numTrees"], seed=SEED,
+                                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common)
     raise ValueError(f"unknown family {candidate.family!r}")
 
 

@@ -7,6 +7,7 @@ setting gets a fresh private folder, so tests and notebooks work unchanged.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -23,9 +24,11 @@ def work_dir(spark: SparkSession) -> str:
     """Root folder for tables and checkpoints that jobs write.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    master is local, a new folder is created once per SparkContext and also
-    registered as the context's checkpoint folder.  A cluster session without
-    the setting is an error, because a machine-local folder is not shared.
+    master is local, everything runs on this machine, so a fixed folder under
+    the system temporary folder is used (saved models stay findable across
+    processes) and registered as the context's checkpoint folder.  A cluster
+    session without the setting is an error, because a machine-local folder
+    is not shared.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
@@ -44,8 +47,10 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a folder shared by the cluster")
     key = _session_key(spark)
     if key not in _LOCAL_WORK_DIRS:
-        _LOCAL_WORK_DIRS[key] = tempfile.mkdtemp(prefix="tarmac-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_WORK_DIRS[key] + "/checkpoints")
+        root = os.path.join(tempfile.gettempdir(), "tarmac-work")
+        os.makedirs(root, exist_ok=True)
+        _LOCAL_WORK_DIRS[key] = root
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     return _LOCAL_WORK_DIRS[key]
 
 
