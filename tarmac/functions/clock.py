@@ -66,7 +66,8 @@ def minutes_since_midnight(hhmm: ColumnLike, formula: str = "exact") -> Column:
 
 def hhmm_to_clock(hhmm: ColumnLike) -> Column:
     """``HH:mm:ss`` text of an ``hhmm`` clock (hour mod 24, minute mod 60, seconds 00)."""
-    return F.format_string("%02d:%02d:00", clock_hour(hhmm), clock_minute(hhmm))
+    return F.when(_col(hhmm).isNotNull(),
+                  F.format_string("%02d:%02d:00", clock_hour(hhmm), clock_minute(hhmm)))
 
 
 def parse_clock(text: ColumnLike) -> Column:
