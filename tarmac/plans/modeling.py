@@ -31,10 +31,25 @@ def training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "aircraft"))
 
 
+# Rows per partition of the feature table while models are fitted.
+FIT_ROWS_PER_PARTITION = 20_000
+
+
 def _spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core, so model fitting uses the whole cluster."""
+    """Spread the persisted feature rows over enough partitions to use every core.
+
+    Small tables keep few partitions (each tree level then merges fewer
+    partial statistics); large ones get at least one partition per core.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    rows = df.count()
+    target = max(1, min(cores, -(-rows // FIT_ROWS_PER_PARTITION)))
+    current = df.rdd.getNumPartitions()
+    if current < target:
+        return df.repartition(target)
+    if current > cores and rows < FIT_ROWS_PER_PARTITION * cores:
+        return df.coalesce(target)
+    return df
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:

@@ -2,7 +2,8 @@
 
 Jobs that write intermediate or final tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``.  Only a local session without that
-setting gets a fresh private folder, so tests and notebooks work unchanged.
+setting uses a folder under the system temporary folder, so tests and
+notebooks work unchanged.
 """
 
 from __future__ import annotations
