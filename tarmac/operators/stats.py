@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tarmac.functions.distributions import chi2_upper_tail
+from tarmac.session import cut_lineage
 
 # Accuracy of percentile_approx: rank error about n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10_000
@@ -89,7 +90,7 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, whisker: float = 1.5,
     c = F.col(col)
     rows = df.filter(c.isNotNull())
     if not approx:
-        counts = rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w"))
+        counts = cut_lineage(rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w")))
         quart = counts.groupBy(*by).agg(F.sum("_w").alias("flights"),
                                         quantiles(col, [0.25, 0.5, 0.75], weight="_w").alias("_q"))
         source, weight = counts, F.col("_w")
@@ -127,18 +128,25 @@ def _with_group_key(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[s
 def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int = 100) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid from min to max.
 
-    Bandwidth is ``s * n^(-1/5)`` with ``s`` the sample deviation.  The rows are
-    first reduced to value counts, each distinct value contributes to every
-    grid point, and the contributions are summed per grid point.  Returns
-    ``*by, point, x, density``.
+    Bandwidth is ``s * n^(-1/5)`` with ``s`` the sample deviation.  The rows
+    are read once into a checkpointed table of value counts; the bandwidth,
+    the grid and the density come from that table: each distinct value
+    contributes its weighted kernel to every grid point, summed per point.
+    Returns ``*by, point, x, density``.
     """
     c = F.col(col)
     rows, by, whole = _with_group_key(df.filter(c.isNotNull()), by)
-    params = rows.groupBy(*by).agg(F.count(c).alias("_n"), F.stddev_samp(c).alias("_s"),
-                                   F.min(c).alias("_lo"), F.max(c).alias("_hi"))
-    params = params.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
-    params = params.withColumn("_step", (F.col("_hi") - F.col("_lo")) / (points - 1))
-    counts = rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w"))
+    counts = cut_lineage(rows.groupBy(*by, col).agg(F.count(F.lit(1)).alias("_w")))
+    first = counts.groupBy(*by).agg(F.sum("_w").alias("_n"),
+                                    (F.sum(F.col("_w") * c) / F.sum("_w")).alias("_mean"),
+                                    F.min(c).alias("_lo"), F.max(c).alias("_hi"))
+    spread = counts.join(first, list(by)).groupBy(*by).agg(
+        F.sum(F.col("_w") * (c - F.col("_mean")) ** 2).alias("_ss"))
+    params = first.join(spread, list(by)).select(
+        *by, "_n", "_lo",
+        (F.sqrt(F.col("_ss") / (F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), -0.2))
+        .alias("_h"),
+        ((F.col("_hi") - F.col("_lo")) / (points - 1)).alias("_step"))
     joined = counts.join(params, list(by))
     grid = joined.select(*by, col, "_w", "_n", "_h", "_lo", "_step",
                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
@@ -202,7 +210,8 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
     """
     rows, by, whole = _with_group_key(
         df.filter(F.col(value).isNotNull() & F.col(group).isNotNull()), by)
-    cell = rows.groupBy(*by, group, value).agg(F.count(F.lit(1)).alias("_c"))
+    # The only pass over the rows: counts per cell, materialised once.
+    cell = cut_lineage(rows.groupBy(*by, group, value).agg(F.count(F.lit(1)).alias("_c")))
     per_value = cell.groupBy(*by, value).agg(F.sum("_c").alias("t"))
     ranks = mid_ranks(per_value, value, by)
     ties = ranks.groupBy(*by).agg(
