@@ -22,6 +22,7 @@ from tarmac.operators import cleaning
 from tarmac.operators.joins import encode_by_dictionary
 from tarmac.schemas import CATEGORY_COLUMNS, FAMILIES, FEATURE_SLOTS, LABEL, SCALED_INPUTS
 from tarmac.session import read_table, run_dir
+from tarmac.sources.dictionaries import write_dictionary
 
 TRAINING_COLUMNS = ["RecordId", "TailNum"] + FEATURE_SLOTS + [LABEL]
 
@@ -43,6 +44,8 @@ def _spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     rows = df.count()
+    if rows == 0:
+        return df
     target = max(1, min(cores, -(-rows // FIT_ROWS_PER_PARTITION)))
     current = df.rdd.getNumPartitions()
     if current < target:
@@ -53,12 +56,19 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """Fitted preparation and the persisted feature rows, with ``side`` and ``fold``."""
-    rows = training_input(spark, tables_dir)
+    """Fitted preparation and the persisted feature rows, with ``side`` and ``fold``.
+
+    The prepared rows are persisted while the preparation is fitted (one
+    pass for the codes, one for the deviations) and replaced by the
+    persisted feature rows afterwards.
+    """
+    rows = training_input(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     prep = fx.fit_preparation(rows)
     feats = fx.drop_helpers(prep.transform(rows))
     feats = splits.with_fold(splits.with_side(feats))
     feats = _spread(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    feats.count()
+    rows.unpersist()
     return prep, feats
 
 
@@ -66,11 +76,8 @@ def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
 
 def write_dictionaries(codes: DataFrame, out: str) -> None:
     """One headed ``label,index`` CSV folder per category column."""
-    for col in codes.select("column_name").distinct().toLocalIterator():
-        name = col[0]
-        (codes.filter(F.col("column_name") == name).select("label", "index")
-         .orderBy("index").coalesce(1)
-         .write.option("header", True).csv(f"{out}/{name}"))
+    for name in CATEGORY_COLUMNS:
+        write_dictionary(codes.filter(F.col("column_name") == name), f"{out}/{name}")
 
 
 def frequency_codes(rows: DataFrame, cols: list[str]) -> DataFrame:

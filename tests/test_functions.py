@@ -192,3 +192,37 @@ def test_downcast_overflow_is_null(spark):
     row = cleaning.downcast_columns(df, {"DepTime": "smallint", "ArrDelay": "float",
                                          "Month": "smallint"}).first()
     assert row.DepTime is None and row.ArrDelay is None and row.Month == 5
+
+
+def test_validate_input_reports_each_check(spark, tmp_path):
+    from tarmac.sources.csv import InputRejected, validate_input
+
+    empty = spark.createDataFrame([], "Year int, Month int")
+    rows = {r.check: r for r in validate_input(empty, ["Year", "ArrDelay"]).collect()}
+    assert not rows["has_rows"].passed and rows["has_columns"].detail == "ArrDelay"
+    with pytest.raises(InputRejected):
+        validate_input(empty, ["Year"], strict=True)
+    with pytest.raises(Exception):
+        spark.read.parquet(str(tmp_path / "missing")).count()
+
+
+def test_dictionary_round_trip(spark, tmp_path):
+    from tarmac.sources.dictionaries import read_dictionary, write_dictionary
+
+    # Labels with spaces and brackets, made up for the test.
+    codes = spark.createDataFrame([("AB 12 (LR)", 1), ("C", 0)], "label string, index int")
+    write_dictionary(codes, str(tmp_path / "d"))
+    back = sorted(tuple(r) for r in read_dictionary(spark, str(tmp_path / "d"), "PlaneModel").collect())
+    assert back == [("AB 12 (LR)", 1), ("C", 0)]
+
+
+def test_csv_scan_binds_by_header_name(spark, tmp_path):
+    from tarmac.sources.csv import csv_scan
+
+    # Two made-up files with the columns in different orders.
+    (tmp_path / "a.csv").write_text("RecordId,Year,ArrDelay\n1,2024,NA\n2,2024,5\n")
+    (tmp_path / "b.csv").write_text("ArrDelay,RecordId,Year\n7.5,3,2024\nx,4,2024\n")
+    df = csv_scan(spark, str(tmp_path / "*.csv"),
+                  [("RecordId", "bigint"), ("Year", "int"), ("ArrDelay", "double")])
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == [(1, 2024, None), (2, 2024, 5.0), (3, 2024, 7.5), (4, 2024, None)]
