@@ -234,9 +234,15 @@ def tuned_run(spark: SparkSession, tables_dir: str, reuse: bool = True) -> str:
     return run or tune_families(spark, tables_dir)
 
 
-def model_training_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tune the four families, save the lowest-error one, report each family."""
-    run = tune_families(spark, tables_dir)
+def model_training_selection(spark: SparkSession, tables_dir: str,
+                             retrain: bool = False) -> DataFrame:
+    """Tune the four families, save the lowest-error one, report each family.
+
+    Tuning is seeded and keyed, so for an unchanged input (same files, same
+    library version) the newest saved run is the result; ``retrain`` forces
+    a new run.
+    """
+    run = tuned_run(spark, tables_dir, reuse=not retrain)
     return spark.read.parquet(f"{run}/leaderboard").select(
         "family", "params", "cv_rmse", "holdout_rmse", "is_best")
 
