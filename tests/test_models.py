@@ -58,3 +58,41 @@ def test_cross_validation_folds_are_balanced(spark, sf001):
     sizes = [r.rows for r in rows]
     assert [r.fold for r in rows] == [0, 1, 2, 3, 4]
     assert max(sizes) - min(sizes) <= 0.02 * (sum(sizes) / len(sizes))
+
+
+def test_training_and_scoring_give_a_flight_the_same_vector(spark, sf0001):
+    from pyspark.ml.functions import vector_to_array
+
+    from tarmac.operators.cleaning import one_per_record
+    from tarmac.session import read_table
+
+    flights = read_table(spark, sf0001, "flights")
+    aircraft = read_table(spark, sf0001, "aircraft")
+    rows = fx.training_rows(flights, aircraft)
+    prep = fx.fit_preparation(rows)
+    train = prep.transform(rows).select("RecordId", vector_to_array("features").alias("v"))
+    scored = prep.transform(fx.prepare_rows(one_per_record(flights), aircraft)).select(
+        "RecordId", vector_to_array("features").alias("v"))
+    scored = scored.join(train.select("RecordId").distinct(), "RecordId", "left_semi")
+    assert train.exceptAll(scored).count() == 0 and scored.exceptAll(train).count() == 0
+
+
+def test_prediction_does_not_depend_on_the_batch(spark, sf0001):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.regression import LinearRegression
+
+    prep, feats = modeling.feature_table(spark, sf0001)
+    reg = LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.1).fit(feats)
+    model = PipelineModel(stages=list(prep.stages) + [reg])
+    rows = fx.training_rows(modeling.read_table(spark, sf0001, "flights"),
+                            modeling.read_table(spark, sf0001, "aircraft"))
+    keys = ["RecordId", "TailNum", "PlaneModel", "PlaneYear", "PlaneEngineType"]
+    full = model.transform(rows).select(*keys, "prediction")
+    part = model.transform(rows.filter(F.col("RecordId") % 7 == 0)).select(*keys, "prediction")
+    want = full.filter(F.col("RecordId") % 7 == 0)
+    from collections import Counter
+
+    def bag(df):
+        return Counter((*r[:-1], round(r[-1], 9)) for r in df.collect())
+
+    assert bag(part) == bag(want)
