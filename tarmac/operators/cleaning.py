@@ -131,13 +131,6 @@ def route_lookup(df: DataFrame, origin: str, dest: str) -> DataFrame:
     return df.filter((F.col("Origin") == origin) & (F.col("Dest") == dest))
 
 
-def _undirected(df: DataFrame) -> DataFrame:
-    """Both directions of each (Origin, Dest) pair as rows ``(Origin, Dest)``."""
-    pairs = df.select("Origin", "Dest")
-    return pairs.unionByName(pairs.select(F.col("Dest").alias("Origin"),
-                                          F.col("Origin").alias("Dest")))
-
-
 def unrecoverable_routes(df: DataFrame, col: str = "Distance") -> DataFrame:
     """Directed routes where neither direction has any row with a value in ``col``."""
     per_route = df.groupBy("Origin", "Dest").agg(
