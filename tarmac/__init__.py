@@ -12,4 +12,4 @@ end-to-end jobs built from them:
 * ``tarmac.streaming``  Structured Streaming jobs over arriving files
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

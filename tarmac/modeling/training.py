@@ -63,9 +63,8 @@ class Candidate:
 
 
 def _fmt(v) -> str:
-    if isinstance(v, float) and v.is_integer():
-        return repr(v)
-    return str(v)
+    """Shortest text of a grid value: 0.01, 0.5, 1, 300."""
+    return format(v, "g") if isinstance(v, float) else str(v)
 
 
 def grid(family: str) -> list[Candidate]:

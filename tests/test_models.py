@@ -96,3 +96,30 @@ def test_prediction_does_not_depend_on_the_batch(spark, sf0001):
         return Counter((*r[:-1], round(r[-1], 9)) for r in df.collect())
 
     assert bag(part) == bag(want)
+
+
+def test_candidate_text_is_sorted_name_value_pairs():
+    from tarmac.modeling.training import all_candidates, grid
+
+    assert len(all_candidates()) == 39
+    assert [c.text for c in grid("linear")][:2] == ["elasticNetParam=0,regParam=0.01",
+                                                    "elasticNetParam=0.5,regParam=0.01"]
+    assert grid("linear")[-1].text == "elasticNetParam=1,regParam=1"
+    assert grid("forest")[0].text == "maxBins=300,maxDepth=3,numTrees=50"
+
+
+def test_prediction_store_replaces_only_the_rescored_file(spark, tmp_path):
+    from tarmac.plans.uploads import refresh_predictions
+
+    store = str(tmp_path / "store")
+    # File names and values made up for the test.
+    first = spark.createDataFrame([("a.csv", 2, 1.0, 10.0), ("a.csv", 3, 2.0, 20.0),
+                                   ("b.csv", 2, 3.0, 30.0)],
+                                  "file_name string, line_no int, ArrDelay double, prediction double")
+    refresh_predictions(store, first)
+    again = spark.createDataFrame([("a.csv", 2, 1.0, 11.0)],
+                                  "file_name string, line_no int, ArrDelay double, prediction double")
+    refresh_predictions(store, again)
+    got = sorted(tuple(r) for r in spark.read.parquet(store).select(
+        "file_name", "line_no", "ArrDelay", "prediction").collect())
+    assert got == [("a.csv", 2, 1.0, 11.0), ("b.csv", 2, 3.0, 30.0)]
