@@ -144,14 +144,14 @@ def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int =
         F.sum(F.col("_w") * (c - F.col("_mean")) ** 2).alias("_ss"))
     params = first.join(spread, list(by)).select(
         *by, "_n", "_lo",
-        (F.sqrt(F.col("_ss") / (F.col("_n") - 1)) * F.pow(F.col("_n").cast("double"), -0.2))
-        .alias("_h"),
+        (F.sqrt(F.try_divide(F.col("_ss"), F.col("_n") - 1))
+         * F.pow(F.col("_n").cast("double"), -0.2)).alias("_h"),
         ((F.col("_hi") - F.col("_lo")) / (points - 1)).alias("_step"))
     joined = counts.join(params, list(by))
     grid = joined.select(*by, col, "_w", "_n", "_h", "_lo", "_step",
                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("_lo") + F.col("point") * F.col("_step")
-    z = (x - c) / F.col("_h")
+    z = F.try_divide(x - c, F.col("_h"))
     contrib = F.col("_w") * F.exp(-0.5 * z * z)
     summed = grid.groupBy(*by, "point").agg(
         F.sum(contrib).alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
@@ -160,7 +160,8 @@ def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int =
     out = summed.select(
         *by, F.col("point").cast("int").alias("point"),
         (F.col("_lo") + F.col("point") * F.col("_step")).cast("double").alias("x"),
-        (F.col("_sum") * norm / (F.col("_n") * F.col("_h"))).cast("double").alias("density"))
+        F.try_divide(F.col("_sum") * norm, F.col("_n") * F.col("_h")).cast("double")
+        .alias("density"))
     return out.drop(whole) if whole else out
 
 
@@ -224,9 +225,9 @@ def kruskal_wallis(df: DataFrame, group: str, value: str, by: Sequence[str] = ()
                                  F.sum(F.col("_rj") ** 2 / F.col("_nj")).alias("_s"))
     out = stat.join(ties, by)
     n = F.col("n").cast("double")
-    raw = 12.0 / (n * (n + 1)) * F.col("_s") - 3 * (n + 1)
-    corr = 1 - F.col("_ties") / (n ** 3 - n)
-    h = F.when((n > 1) & (corr > 0), raw / corr)
+    raw = F.try_divide(F.lit(12.0), n * (n + 1)) * F.col("_s") - 3 * (n + 1)
+    corr = 1 - F.try_divide(F.col("_ties"), n ** 3 - n)
+    h = F.when((n > 1) & (corr > 0), F.try_divide(raw, corr))
     out = out.select(*by, "groups", F.col("n").cast("bigint").alias("n"), h.alias("h_statistic"))
     out = out.withColumn("p_value", F.when(
         F.col("h_statistic").isNotNull() & (F.col("groups") > 1),

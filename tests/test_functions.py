@@ -226,3 +226,14 @@ def test_csv_scan_binds_by_header_name(spark, tmp_path):
                   [("RecordId", "bigint"), ("Year", "int"), ("ArrDelay", "double")])
     got = sorted(tuple(r) for r in df.collect())
     assert got == [(1, 2024, None), (2, 2024, 5.0), (3, 2024, 7.5), (4, 2024, None)]
+
+
+def test_degenerate_inputs_give_nulls_not_errors(spark):
+    one = spark.createDataFrame([("g", 5.0)], "k string, x double")
+    dens = stats.density_curve(one, "x", points=3).collect()
+    assert len(dens) == 3 and all(r.density is None for r in dens)
+    same = spark.createDataFrame([("a", 1.0), ("b", 1.0)], "g string, x double")
+    row = stats.kruskal_wallis(same, "g", "x").first()
+    assert row.h_statistic is None and row.p_value is None
+    single = spark.createDataFrame([("a", 1.0)], "g string, x double")
+    assert stats.kruskal_wallis(single, "g", "x").first().h_statistic is None
