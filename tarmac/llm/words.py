@@ -8,7 +8,7 @@ longest single text, not on the size of the column.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,10 +60,14 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words of a block of texts: ``first[i]:first[i + 1]`` are those of text i."""
+    """Words of a block of texts: ``first[i]:first[i + 1]`` are those of text i.
+
+    ``starts`` are the places of their first bytes in the block.
+    """
 
     codes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
 
     def owner(self) -> np.ndarray:
         """The text each word belongs to."""
@@ -105,7 +109,7 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words_of(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
     """Word codes of every text of a string array."""
     if not len(texts):
-        return Words(np.empty(0, np.uint64), np.zeros(1, np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(1, np.int64), np.empty(0, np.int64))
     data, offsets = buffers(texts)
     all_starts, all_codes, low = [], [], 0
     while low < len(data):
@@ -129,9 +133,31 @@ def words_of(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
         all_codes.append(codes)
         low = high
     if not all_codes:
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64))
     starts = np.concatenate(all_starts)
-    return Words(np.concatenate(all_codes), np.searchsorted(starts, offsets, "left"))
+    return Words(np.concatenate(all_codes), np.searchsorted(starts, offsets, "left"), starts)
+
+
+def without_words(texts: pa.Array, found: Words, removed: np.ndarray) -> pa.Array:
+    """The texts without the removed words and what stands between them and the next word."""
+    data, offsets = buffers(texts)
+    after = np.append(found.starts[1:], len(data))
+    last = found.first[1:][np.diff(found.first) > 0] - 1
+    after[last] = offsets[1:][np.diff(found.first) > 0]
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[found.starts[removed]] += 1
+    change[after[removed]] -= 1
+    keep = np.cumsum(change[:-1], dtype=np.int8) == 0
+    ends = np.concatenate([[0], np.cumsum(keep)])[offsets]
+    return pa.LargeStringArray.from_buffers(
+        len(texts), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep])).cast(pa.string())
+
+
+def by_block(work: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """Apply ``work`` to slices of the columns; the first column's bytes set their size."""
+    batch = pa.RecordBatch.from_arrays(list(columns), [str(i) for i in range(len(columns))])
+    parts = [work(*part.columns) for part in blocks(batch, "0")]
+    return pa.concat_arrays(parts) if parts else work(*columns)
 
 
 def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
