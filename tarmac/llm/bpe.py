@@ -1,9 +1,8 @@
 """Byte-level BPE encoding by a lazily built transducer, and streaming decoding.
 
-The encoder reads a piece of text byte by byte.  Its state holds the bytes that
-are not settled yet and the last token of the encoding of each prefix after which
-another token could still start.  Whatever all those prefixes have in common
-is settled and leaves as output.  States and steps are worked out when a text
+The encoder reads a piece of text byte by byte.  Its state holds every place where
+a token under way may have started, with the tokens of the encoding up to there.
+Whatever these have in common is settled and leaves as output.  States and steps are worked out when a text
 first needs them and are then looked up, as in a lazily determinised automaton.
 """
 
@@ -27,8 +26,9 @@ from tarmac.session import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: Known steps and pieces are forgotten and learned again beyond so many.
-MOST_KNOWN = 1 << 20
+#: Known states and pieces are forgotten and learned again beyond so many.
+MOST_STATES = 1 << 18
+MOST_PIECES = 1 << 19
 #: Pieces, or tokens, handled at a time in long texts.
 STREAM_ITEMS = 1 << 18
 _encoders: dict[str, Pieces] = {}
@@ -43,23 +43,32 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes byte strings with remembered states and steps.
 
-    A state is the last settled token, the open bytes, the token that ends after each
-    open byte (None where no later token can start), and for each such place the set of
-    token ends that lead there, as bits.
+    A state is the last settled token and, for each place where a token under way may have
+    started, the bytes since then (a node of the vocabulary's prefix tree) with the
+    unsettled tokens before it.  The last of these places is the end of what was read.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.prefixes = {token[:n] for token in ranks for n in range(len(token))}
         self.halves = {rank: self._halves(token) for token, rank in ranks.items()}
+        self.tree: dict[int, int] = {}  # 256 * node + byte: next node
+        self.token_at: list[int | None] = [None]
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                after = self.tree.setdefault(node << 8 | byte, len(self.token_at))
+                if after == len(self.token_at):
+                    self.token_at.append(None)
+                node = after
+            self.token_at[node] = rank
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self.forget()
 
     def forget(self) -> None:
-        self.neighbours: dict[tuple[int, int], bool] = {}
-        self.states: list[tuple] = [(None, b"", (), (1,))]
+        self.states: list[tuple] = [(None, ((0, ()),))]
         self.numbers = {self.states[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _halves(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
@@ -99,49 +108,47 @@ class Transducer:
 
     def step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Next state and settled tokens; worked out once for each state and byte."""
-        settled, tail, ends, paths = self.states[number]
-        tail += bytes([byte])
-        size = len(tail)
-        for start in range(size):
-            token = self.ranks.get(tail[start:]) if paths[start] else None
-            if token is not None:
-                before = ends[start - 1] if start else settled
-                if before is None or self.may_follow(before, token):
-                    break
-        ends += (token,)
-        paths += (paths[start] | 1 << size,)
-        common, used = -1, 0
-        for i in range(size + 1):
-            if paths[i] and tail[i:] in self.prefixes:
-                common &= paths[i]
-                used |= paths[i]
-        cut = common.bit_length() - 1
-        out = tuple(ends[i - 1] for i in range(1, cut + 1) if paths[cut] >> i & 1)
-        kept = [used >> i & 1 for i in range(size + 1)]
-        state = (out[-1] if out else settled, tail[cut:],
-                 tuple(ends[i - 1] if kept[i] else None for i in range(cut + 1, size + 1)),
-                 tuple(paths[i] >> cut if kept[i] else 0 for i in range(cut, size + 1)))
-        if state not in self.numbers:
-            self.numbers[state] = len(self.states)
+        settled, begun = self.states[number]
+        tree, going, best = self.tree, [], None
+        for node, before in begun:
+            node = tree.get(node << 8 | byte)
+            if node is None:
+                continue
+            going.append((node, before))
+            token = self.token_at[node]
+            if best is None and token is not None:
+                left = before[-1] if before else settled
+                if left is None or self.may_follow(left, token):
+                    best = (*before, token)
+        going.append((0, best))
+        first, common = going[0][1], 0
+        while common < len(first) and all(b[common:common + 1] == first[common:common + 1] for _, b in going):
+            common += 1
+        if common:
+            settled = first[common - 1]
+            going = [(node, before[common:]) for node, before in going]
+        state = (settled, tuple(going))
+        after = self.numbers.setdefault(state, len(self.states))
+        if after == len(self.states):
             self.states.append(state)
-            self.steps.append({})
-        self.steps[number][byte] = found = (self.numbers[state], out)
+        self.steps[number << 8 | byte] = found = (after, first[:common])
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_KNOWN:
+        if len(self.states) > MOST_STATES:
             self.forget()
+        if len(self.neighbours) > MOST_PIECES:
+            self.neighbours.clear()
         out: list[int] = []
         number = 0
         for byte in piece:
-            number, settled = self.steps[number].get(byte) or self.step(number, byte)
+            number, settled = self.steps.get(number << 8 | byte) or self.step(number, byte)
             if settled:
                 out += settled
-        _, tail, ends, paths = self.states[number]
-        return out + [ends[i - 1] for i in range(1, len(tail) + 1) if paths[-1] >> i & 1]
+        return [*out, *self.states[number][1][-1][1]]
 
 
 class Pieces(dict):
@@ -156,7 +163,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = b"".join(map(self.packed, self.transducer.encode(piece.encode())))
         if len(piece) <= 64:
-            if len(self) >= MOST_KNOWN:
+            if len(self) >= MOST_PIECES:
                 self.clear()
             self[piece] = ids
         return ids

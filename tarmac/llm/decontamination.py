@@ -90,7 +90,7 @@ def find_windows(texts: pa.Array, windows: Windows) -> pa.Array:
         for size, patterns in windows.patterns.items():
             rows, which = _ranges(*index.search(patterns))
             starts = source[index.locate(rows)]
-            hit |= words.covered(starts, size, n)
+            hit |= words.covered(starts, starts + size, n)
             first, items = windows.owners[size]
             seen = np.unique(np.column_stack([owner[starts], which]), axis=0)
             at, row = _ranges(first[seen[:, 1]], first[seen[:, 1] + 1])

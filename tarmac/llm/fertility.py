@@ -73,7 +73,7 @@ def base_measures(texts: pa.Array) -> pa.Array:
         _per_text((words.SPACED[data] != 0) & (data & 0xC0 != 0x80), offsets),
         _per_text(symbols[data], offsets),
         np.array([len(own) - len(set(own)) for own in lines]),
-        _per_text(words.covered(again, REPEAT_WORDS, len(owner)), found.first))],
+        _per_text(words.covered(again, again + REPEAT_WORDS, len(owner)), found.first))],
         ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
 
 

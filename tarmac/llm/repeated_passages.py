@@ -15,11 +15,12 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
-from tarmac.session import cut_lineage, read_table
+from tarmac.session import read_table, run_dir
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 8
@@ -29,7 +30,7 @@ MINIMISER_STRETCHES = 2_000
 
 STRETCHES = "array<struct<minimiser:bigint,start:int,windows:int,times:int>>"
 PACKED = "array<struct<minimiser:bigint,parts:bigint,start:int,packed:string>>"
-COUNTED = "id_key long, row_key long, start int, minimiser long, window long, found int"
+COUNTED = "id_key long, row_key long, start int, windows int, minimiser long, window long, found int"
 
 
 def _least_ahead(codes: np.ndarray, reach: int) -> np.ndarray:
@@ -85,50 +86,57 @@ def _packed(texts: pa.Array, stretches: pa.Array) -> pa.Array:
 
 
 def _count_windows(bucket: pa.Table) -> pa.Table:
-    """Windows found more than once in a bucket, and one of each kind from shared minimisers.
+    """Runs of windows found more than once in a bucket; their ``window`` is null.
 
-    ``found`` is how often the window occurs here; rows of unshared minimisers with a
-    single occurrence are left out.
+    Of minimisers that are dealt to several buckets, each different window is listed too,
+    with its place and how often it was found here.
     """
     bucket = bucket.combine_chunks()
-    texts = bucket.column("packed").combine_chunks()
-    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    found = words.words_of(texts)
+    found = words.words_of(bucket.column("packed").chunk(0))
     codes = words.window_codes(found.codes, WINDOW_WORDS)
-    owner = found.owner()
-    at = np.flatnonzero(owner[:len(codes)] == owner[WINDOW_WORDS - 1:])
-    order = at[np.argsort(codes[at], kind="stable")]
-    new = np.flatnonzero(np.append(True, np.diff(codes[order]) != 0)) if len(order) else order
+    owner = found.owner()[:len(codes)]
+    at = np.flatnonzero(owner == found.owner()[WINDOW_WORDS - 1:]) if len(codes) else np.empty(0, np.int64)
+    order = at[np.argsort(codes[at])]
+    new = np.flatnonzero(np.append(True, codes[order][1:] != codes[order][:-1])[:len(order)])
     count = np.diff(np.append(new, len(order)))
-    times = np.repeat(count, count)
-    first = np.zeros(len(order), dtype=bool)
-    first[new] = True
-    shared = bucket.column("parts").to_numpy()[owner[order]] > 1
-    keep = (times > 1) | shared
-    order, times, owner = order[keep], times[keep], owner[order[keep]]
-    # A shared window is added up over buckets by its first occurrence in each.
-    window = pa.array(codes[order].view(np.int64), mask=~(shared & first)[keep])
-    rows = bucket.select(["id_key", "row_key", "start", "minimiser"]).take(pa.array(owner))
-    start = rows.column("start").to_numpy() + order - found.first[owner]
-    return pa.table([rows.column("id_key"), rows.column("row_key"), pa.array(start, pa.int32()),
-                     rows.column("minimiser"), window, pa.array(times, pa.int32())],
-                    names=["id_key", "row_key", "start", "minimiser", "window", "found"])
+    again = np.sort(order[np.repeat(count > 1, count)])
+    run = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (owner[again[1:]] != owner[again[:-1]]))[:len(again)])
+    listed = bucket.column("parts").to_numpy()[owner[order[new]]] > 1
+    start = np.concatenate([again[run], order[new][listed]])
+    rows = bucket.select(["id_key", "row_key", "start", "minimiser"]).take(pa.array(owner[start]))
+    return pa.table({
+        "id_key": rows["id_key"], "row_key": rows["row_key"],
+        "start": pa.array(rows["start"].to_numpy() + start - found.first[owner[start]], pa.int32()),
+        "windows": pa.array(np.append(np.diff(np.append(run, len(again))), np.ones(listed.sum())), pa.int32()),
+        "minimiser": rows["minimiser"],
+        "window": pa.array(codes[start].view(np.int64), mask=np.arange(len(start)) < len(run)),
+        "found": pa.array(np.append(np.full(len(run), 2), count[listed]), pa.int32())})
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read again: smaller than a checkpoint."""
+    path = run_dir(df.sparkSession, "passages")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """(id_key, row_key, starts) of the repeated windows of ``docs`` (id_key, row_key, text)."""
+    """(id_key, row_key, runs) of the repeated windows of ``docs`` (id_key, row_key, text).
+
+    A run has the place of its first window and the number of windows.
+    """
     cut = F.arrow_udf(lambda texts: words.by_block(_stretches, texts), STRETCHES)
     pack = F.arrow_udf(lambda texts, listed: words.by_block(_packed, texts, listed), PACKED)
-    stretches = cut_lineage(docs.select("id_key", "row_key", F.explode(cut("text")).alias("s"))
+    stretches = _saved(docs.select("id_key", "row_key", F.explode(cut("text")).alias("s"))
                             .select("id_key", "row_key", "s.*"))
     again = stretches.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1")
     moving = (stretches.join(again, "minimiser").groupBy("id_key", "row_key")
               .agg(F.collect_list(F.struct("minimiser", F.ceil(F.col("n") / MINIMISER_STRETCHES).alias("parts"),
                                            "start", "windows")).alias("listed"), F.count(F.lit(1)).alias("n")))
-    moving = cut_lineage(moving)
+    moving = _saved(moving)
     buckets = (moving.agg(F.sum("n")).first()[0] or 0) // BUCKET_STRETCHES + 1
     part = F.pmod(F.xxhash64("row_key", "start"), F.col("parts"))
-    counted = cut_lineage(
+    counted = _saved(
         docs.join(moving, ["id_key", "row_key"])
         .select("id_key", "row_key", F.explode(pack("text", "listed")).alias("s")).select("id_key", "row_key", "s.*")
         .withColumn("bucket", F.pmod(F.xxhash64("minimiser", part), F.lit(buckets)))
@@ -136,16 +144,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     total = (counted.where("window is not null").groupBy("minimiser", "window")
              .agg(F.sum("found").alias("total"), F.max("found").alias("most")).where("total > 1 and most < total"))
     late = (counted.where("window is not null and found = 1").join(total, ["minimiser", "window"])
-            .select("id_key", "row_key", "start"))
-    return (counted.where("found > 1").select("id_key", "row_key", "start").unionAll(late)
-            .groupBy("id_key", "row_key").agg(F.collect_set("start").alias("starts")))
+            .select("id_key", "row_key", "start", "windows"))
+    return (counted.where("window is null").select("id_key", "row_key", "start", "windows").unionAll(late)
+            .groupBy("id_key", "row_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
 
 
-def _without_repeats(texts: pa.Array, starts: pa.Array) -> pa.Array:
+def _without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
     found = words.words_of(texts)
-    hits = np.concatenate([np.empty(0, np.int64), *(
-        first + np.asarray(s.values, dtype=np.int64) for first, s in zip(found.first, starts) if s.is_valid)])
-    return words.without_words(texts, found, words.covered(hits, WINDOW_WORDS, len(found.codes)))
+    own = found.first[:-1][pc.list_parent_indices(runs).to_numpy()]
+    start, windows = (column.to_numpy().astype(np.int64) for column in runs.flatten().flatten())
+    hit = words.covered(own + start, own + start + windows + WINDOW_WORDS - 1, len(found.codes))
+    return words.without_words(texts, found, hit)
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,13 +167,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     columns = docs.columns
     keyed = docs.withColumns({"id_key": F.xxhash64(F.col(key)), "row_key": F.xxhash64(F.col(key), F.col(text))})
     repeated = repeated_windows(keyed.select("id_key", "row_key", F.col(text).alias("text")))
-    clean = F.arrow_udf(lambda texts, starts: words.by_block(_without_repeats, texts, starts), "string")
+    clean = F.arrow_udf(lambda texts, runs: words.by_block(_without_repeats, texts, runs), "string")
     return (keyed.join(repeated, ["id_key", "row_key"], "left")
-            .withColumn(text, F.when(F.col("starts").isNotNull(), clean(F.col(text), F.col("starts")))
+            .withColumn(text, F.when(F.col("runs").isNotNull(), clean(F.col(text), F.col("runs")))
                         .otherwise(F.col(text)))
             .select(*columns))
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    """Number of words of each text."""
+    return pa.array(np.diff(words.words_of(texts).first), pa.int64())
+
+
 def word_digests(texts: pa.Array) -> pa.Array:
     """Number of words, and SHA-256 of the words joined by one space."""
     found = [(t.as_py() or "").encode().split() for t in texts]
@@ -176,8 +190,9 @@ def word_digests(texts: pa.Array) -> pa.Array:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, how many go as repeated passages, and a digest of the rest."""
     count = F.arrow_udf(word_digests, "struct<n:bigint,sha256:string>")
+    size = F.arrow_udf(lambda texts: words.by_block(count_words, texts), "bigint")
     docs = (read_table(spark, tables_dir, "documents").select("doc_id", "text")
-            .withColumn("n_words", count("text").n))
+            .withColumn("n_words", size("text")))
     return (remove_repeats(docs).withColumn("left", count("text"))
             .select("doc_id", "n_words", (F.col("n_words") - F.col("left.n")).alias("n_removed"),
                     F.col("left.sha256").alias("kept_sha256")))

@@ -173,12 +173,10 @@ def window_codes(codes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def covered(hits: np.ndarray, width: int, n: int) -> np.ndarray:
-    """Which of ``n`` words lie in a window of ``width`` words starting at a hit."""
-    change = np.zeros(n + 1, dtype=np.int64)
-    np.add.at(change, hits, 1)
-    np.add.at(change, np.minimum(hits + width, n), -1)
-    return np.cumsum(change[:-1]) > 0
+def covered(starts: np.ndarray, stops: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` words lie in a span from a start up to its stop; spans may overlap."""
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(np.minimum(stops, n), minlength=n + 1)
+    return np.cumsum(change[:n]) > 0
 
 
 def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
