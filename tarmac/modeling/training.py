@@ -46,9 +46,15 @@ def penalty_scale(df: DataFrame, label: str = LABEL) -> float:
     return float(row["s"]) * row["n"] / (row["n"] - 1)
 
 
-def linear_reg_param(penalty: float, scale: float) -> float:
-    """MLlib ``regParam`` for a label-scale ``penalty`` (see :func:`penalty_scale`)."""
-    return penalty * scale
+def linear_penalty(penalty: float, mix: float, scale: float) -> dict[str, float]:
+    """MLlib ``regParam`` and ``elasticNetParam`` for a penalty on the label's scale.
+
+    ``penalty * mix`` weighs the absolute coefficients and ``penalty * (1 - mix)`` half
+    their squares.  MLlib applies the first to the label's scale as it is and the second
+    to the standardised label, so only the second is rescaled (see :func:`penalty_scale`).
+    """
+    total = penalty * (mix + (1 - mix) * scale)
+    return {"regParam": total, "elasticNetParam": penalty * mix / total if total else 0.0}
 
 
 @dataclass(frozen=True)
@@ -90,9 +96,8 @@ def make_estimator(candidate: Candidate, scale: float, arity: int,
     p = {**FIXED_PARAMS[candidate.family], **candidate.params}
     common = {"featuresCol": features, "labelCol": label}
     if candidate.family == "linear":
-        return LinearRegression(regParam=linear_reg_param(p["regParam"], scale),
-                                elasticNetParam=p["elasticNetParam"], standardization=True,
-                                maxIter=100, tol=1e-6, **common)
+        return LinearRegression(**linear_penalty(p["regParam"], p["elasticNetParam"], scale),
+                                standardization=True, maxIter=100, tol=1e-6, **common)
     bins = max(int(p["maxBins"]), arity)
     if candidate.family == "tree":
         return DecisionTreeRegressor(maxDepth=p["maxDepth"], maxBins=bins, seed=SEED,

@@ -32,27 +32,16 @@ def training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "aircraft"))
 
 
-# Rows per partition of the feature table while models are fitted.
-FIT_ROWS_PER_PARTITION = 20_000
+# Partitions of the feature table while models are fitted.  Forests draw their samples
+# per partition, so another number gives another (equally good) forest; raise it for
+# tables whose parts would not fit in memory.
+FIT_PARTITIONS = 16
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread the persisted feature rows over enough partitions to use every core.
-
-    Small tables keep few partitions (each tree level then merges fewer
-    partial statistics); large ones get at least one partition per core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    rows = df.count()
-    if rows == 0:
-        return df
-    target = max(1, min(cores, -(-rows // FIT_ROWS_PER_PARTITION)))
-    current = df.rdd.getNumPartitions()
-    if current < target:
-        return df.repartition(target)
-    if current > cores and rows < FIT_ROWS_PER_PARTITION * cores:
-        return df.coalesce(target)
-    return df
+def _in_fixed_order(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Deal rows to partitions by record id and sort them, whatever the cluster's size."""
+    return (df.repartition(partitions, "RecordId")
+            .sortWithinPartitions("RecordId", vector_to_array(F.col(fx.FEATURES))))
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -66,7 +55,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     prep = fx.fit_preparation(rows)
     feats = fx.drop_helpers(prep.transform(rows))
     feats = splits.with_fold(splits.with_side(feats))
-    feats = _spread(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _in_fixed_order(feats).persist(StorageLevel.MEMORY_AND_DISK)
     feats.count()
     rows.unpersist()
     return prep, feats
@@ -321,8 +310,8 @@ def one_hot_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     scale = training.penalty_scale(train)
     model = LinearRegression(featuresCol="design", labelCol=LABEL,
-                             regParam=training.linear_reg_param(0.01, scale),
-                             elasticNetParam=0.0, standardization=True).fit(train)
+                             **training.linear_penalty(0.01, 0.0, scale),
+                             standardization=True).fit(train)
     mean = float(train.agg(F.avg(LABEL)).first()[0])
     return training.side_errors(model, design, mean)
 

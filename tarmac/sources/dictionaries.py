@@ -6,23 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Labels keep their outer spaces, quotes and emptiness.
+EXACT_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+              "quoteAll": True, "escape": '"'}
+
+
 def write_dictionary(codes: DataFrame, path: str) -> None:
     """Write one ``label,index`` dictionary (small: one row per category) as one CSV file."""
     (codes.select("label", "index").orderBy("index").coalesce(1)
-     .write.option("header", True).csv(path))
+     .write.options(**EXACT_TEXT).csv(path))
 
 
 def read_dictionary(spark: SparkSession, path: str, col: str) -> DataFrame:
     """A saved dictionary exposed as ``<col>, <col>Index`` for joining."""
-    codes = (spark.read.option("header", True).schema("label string, index int").csv(path))
+    codes = (spark.read.options(**EXACT_TEXT).schema("label string, index int").csv(path))
     return codes.select(F.col("label").alias(col), F.col("index").alias(f"{col}Index"))
-
-
-def dictionaries_table(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Several saved dictionaries as one ``column_name, label, index`` table."""
-    parts = [spark.read.option("header", True).schema("label string, index int").csv(p)
-             .withColumn("column_name", F.lit(c)) for c, p in paths.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("column_name", "label", "index")
