@@ -80,6 +80,19 @@ def test_ingest_holds_lines_until_header_and_survives_restart(spark):
     assert [(q.line_no, q.failed_columns) for q in quarantine] == [(3, "DepDelay")]
 
 
+def test_lines_wait_for_a_header_that_comes_days_later(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-late-")
+    lines = _made_up_lines(spark)
+    first = F.col("file_name").endswith("b000001.csv")
+    later = lines.filter(~first).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 9 DAYS"))
+    head = lines.filter(first & (F.col("line_no") == 1))
+    _arrive(lines.filter(first & (F.col("line_no") > 1)), folder)
+    _arrive(later, folder)
+    assert run_ingest(spark, f"{folder}/arrivals", f"{folder}/out").count() == 1
+    _arrive(head.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 20 DAYS")), folder)
+    assert run_ingest(spark, f"{folder}/arrivals", f"{folder}/out").count() == 4
+
+
 def test_daily_origin_stream_matches_batch_after_restart(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="tarmac-daily-")
     flights = read_table(spark, sf0001, "flights")
@@ -134,3 +147,19 @@ def test_streaming_scoring_matches_batch_metrics(spark, sf0001, quick_model):
         assert g[k].rows_scored == w[k].rows_scored
         for col in ("rmse", "r2", "mae", "mape"):
             assert g[k][col] == pytest.approx(w[k][col], rel=1e-9)
+
+
+def test_half_a_file_gets_no_metrics(spark, sf0001, quick_model):
+    folder = tempfile.mkdtemp(prefix="tarmac-half-")
+    lines = read_table(spark, sf0001, "upload_lines")
+    name = lines.agg(F.max("file_name")).first()[0]
+    one = lines.filter(F.col("file_name") == name)
+    aircraft = read_table(spark, sf0001, "aircraft")
+    half = one.agg(F.max("line_no")).first()[0] // 2
+    args = (spark, f"{folder}/arrivals", f"{folder}/out", quick_model, "linear", aircraft)
+    _arrive(one.filter(F.col("line_no") <= half), folder)
+    assert run_scoring(*args, drained=False).count() == 0
+    _arrive(one.filter(F.col("line_no") > half), folder)
+    (got,) = run_scoring(*args, drained=True).collect()
+    scored = upload_plans.score_rows(quick_model, uploads.typed_rows(uploads.parse_uploads(one)), aircraft)
+    assert got.rows_scored == upload_plans.evaluated(scored).count() > 0
