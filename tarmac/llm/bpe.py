@@ -26,8 +26,10 @@ from tarmac.session import read_table
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: Known states and pieces are forgotten and learned again beyond so many.
-MOST_STATES = 1 << 18
+#: States that are remembered; beyond, steps of pieces that aren't long are worked out each time.
+MOST_STATES = 1 << 16
+LONG_PIECE = 256
+#: Encoded pieces that are remembered before they are forgotten and learned again.
 MOST_PIECES = 1 << 19
 #: Pieces, or tokens, handled at a time in long texts.
 STREAM_ITEMS = 1 << 18
@@ -106,21 +108,28 @@ class Transducer:
         self.neighbours[left, right] = known
         return known
 
-    def step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Next state and settled tokens; worked out once for each state and byte."""
-        settled, begun = self.states[number]
-        tree, going, best = self.tree, [], None
+    def advance(self, settled: int | None, begun: Iterable[tuple[int, tuple[int, ...]]],
+                byte: int) -> list[tuple[int, tuple[int, ...]]]:
+        """The places where a token may have started after one more byte."""
+        tree, token_at, neighbours = self.tree, self.token_at, self.neighbours
+        going, best = [], None
         for node, before in begun:
             node = tree.get(node << 8 | byte)
             if node is None:
                 continue
             going.append((node, before))
-            token = self.token_at[node]
-            if best is None and token is not None:
+            if best is None and (token := token_at[node]) is not None:
                 left = before[-1] if before else settled
-                if left is None or self.may_follow(left, token):
+                fits = left is None or neighbours.get((left, token))
+                if fits or (fits is None and self.may_follow(left, token)):
                     best = (*before, token)
         going.append((0, best))
+        return going
+
+    def step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        """Next state and settled tokens; worked out once for each state and byte."""
+        settled, begun = self.states[number]
+        going = self.advance(settled, begun, byte)
         first, common = going[0][1], 0
         while common < len(first) and all(b[common:common + 1] == first[common:common + 1] for _, b in going):
             common += 1
@@ -138,14 +147,22 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > MOST_STATES:
-            self.forget()
         if len(self.neighbours) > MOST_PIECES:
             self.neighbours.clear()
+        if len(self.states) > 2 * MOST_STATES:  # after very long pieces
+            self.forget()
         out: list[int] = []
-        number = 0
-        for byte in piece:
-            number, settled = self.steps.get(number << 8 | byte) or self.step(number, byte)
+        number, steps = 0, self.steps
+        for at, byte in enumerate(piece):
+            found = steps.get(number << 8 | byte)
+            if found is None:
+                if len(self.states) >= MOST_STATES and len(piece) <= LONG_PIECE:
+                    settled, begun = self.states[number]
+                    for byte in piece[at:]:
+                        begun = self.advance(settled, begun, byte)
+                    return [*out, *begun[-1][1]]
+                found = self.step(number, byte)
+            number, settled = found
             if settled:
                 out += settled
         return [*out, *self.states[number][1][-1][1]]
@@ -209,7 +226,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: s
         encode = _encoders[ranks_path].encode
         return pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
 
-    return docs.withColumn(tokens, encoded(F.col(text)))
+    # Declared as not repeatable, so that Spark runs it once however many columns use the result.
+    return docs.withColumn(tokens, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode_tokens(docs: DataFrame, ranks_path: str, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
