@@ -1,6 +1,6 @@
 """Where fitted models and their leaderboards live.
 
-Each training run writes a new folder ``<work>/models/<input key>/<run id>``
+Each training run writes a new folder ``<work>/models/<input and grid key>/runs/<run id>``
 holding the saved ``PipelineModel`` (preparation stages plus the
 regressor), the leaderboard and the candidate scores.  Nothing is
 overwritten: the newest complete run is the deployed one.  A run log table
@@ -16,6 +16,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.schemas import FIXED_PARAMS, SEED
 from tarmac.session import list_dirs, path_exists, work_dir
 
 
@@ -37,13 +38,16 @@ def input_fingerprint(spark: SparkSession, tables_dir: str,
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def models_root(spark: SparkSession, tables_dir: str) -> str:
-    return f"{work_dir(spark)}/models/{input_fingerprint(spark, tables_dir)}"
+def models_root(spark: SparkSession, tables_dir: str, candidates: list) -> str:
+    """Folder of the runs that tuned these candidates on this input."""
+    grid = "|".join([f"{c.family}:{c.text}" for c in candidates] + [repr(FIXED_PARAMS), str(SEED)])
+    return (f"{work_dir(spark)}/models/{input_fingerprint(spark, tables_dir)}-"
+            f"{hashlib.sha1(grid.encode()).hexdigest()[:8]}")
 
 
-def new_run(spark: SparkSession, tables_dir: str) -> str:
+def new_run(spark: SparkSession, tables_dir: str, candidates: list) -> str:
     stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
-    return f"{models_root(spark, tables_dir)}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{models_root(spark, tables_dir, candidates)}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def save_run(run: str, model: PipelineModel, family: str, leaderboard: DataFrame,
@@ -55,11 +59,9 @@ def save_run(run: str, model: PipelineModel, family: str, leaderboard: DataFrame
     leaderboard.write.parquet(f"{run}/leaderboard")
 
 
-def latest_run(spark: SparkSession, tables_dir: str) -> str | None:
-    root = models_root(spark, tables_dir)
+def latest_run(spark: SparkSession, tables_dir: str, candidates: list) -> str | None:
+    root = f"{models_root(spark, tables_dir, candidates)}/runs"
     for name in reversed(list_dirs(spark, root)):
-        if name == "run_log":
-            continue
         run = f"{root}/{name}"
         if path_exists(spark, f"{run}/leaderboard/_SUCCESS"):
             return run
@@ -77,5 +79,5 @@ def model_family(model: PipelineModel) -> str:
             "GBTRegressionModel": "boosted", "RandomForestRegressionModel": "forest"}.get(last, last)
 
 
-def append_run_log(spark: SparkSession, tables_dir: str, leaderboard: DataFrame) -> None:
-    leaderboard.write.mode("append").parquet(f"{models_root(spark, tables_dir)}/run_log")
+def append_run_log(spark: SparkSession, tables_dir: str, candidates: list, leaderboard: DataFrame) -> None:
+    leaderboard.write.mode("append").parquet(f"{models_root(spark, tables_dir, candidates)}/run_log")

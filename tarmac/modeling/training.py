@@ -2,32 +2,34 @@
 
 All fitting is MLlib's: ``LinearRegression``, ``DecisionTreeRegressor``,
 ``GBTRegressor`` and ``RandomForestRegressor`` on the ``features`` vector.
-Cross-validation uses MLlib's ``CrossValidator`` with a fold column fixed by
-record key, evaluating candidates in parallel.
+Folds are fixed by record key.  Fits of different candidates and folds run side by
+side, and each finished score is saved, so a stopped search goes on where it was.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import rmse
 from tarmac.modeling.features import FEATURES
 from tarmac.schemas import FAMILIES, FIXED_PARAMS, GRIDS, LABEL, SEED
+from tarmac.session import path_exists
 
-# Candidates evaluated at once during cross-validation.
-CV_PARALLELISM = 4
+# Fits that run side by side during a search.
+PARALLEL_FITS = 8
 # Memory for node statistics per tree-growing pass: more nodes per pass, fewer passes.
-TREE_MEMORY_MB = 2048
+TREE_MEMORY_MB = 512
 
 
 def penalty_scale(df: DataFrame, label: str = LABEL) -> float:
@@ -113,34 +115,73 @@ def make_estimator(candidate: Candidate, scale: float, arity: int,
     raise ValueError(f"unknown family {candidate.family!r}")
 
 
-def evaluator(label: str = LABEL) -> RegressionEvaluator:
-    return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+def _fold_rmse(train: DataFrame, group: list[Candidate], fold: int, scale: float, arity: int,
+               fold_col: str) -> list[float]:
+    """Validation RMSE on one fold of each candidate of a group.
+
+    Forests that differ in their number of trees form a group: several small forests with
+    seeds of their own are fitted, and the larger ones are averages of them.
+    """
+    fit_rows, held = train.filter(F.col(fold_col) != fold), train.filter(F.col(fold_col) == fold)
+    sizes = [c.params.get("numTrees", 1) for c in group]
+    part = math.gcd(*sizes)
+    columns = []
+    for i in range(max(sizes) // part):
+        first = group[0] if "numTrees" not in group[0].params else Candidate(
+            group[0].family, {**group[0].params, "numTrees": part})
+        estimator = make_estimator(first, scale, arity)
+        if i:
+            estimator = estimator.setSeed(SEED + i)
+        columns.append(f"_part{i}")
+        held = estimator.fit(fit_rows).transform(held).withColumnRenamed("prediction", columns[-1])
+    errors = [rmse(LABEL, sum(F.col(c) for c in columns[:size // part]) / (size // part)).alias(f"_{i}")
+              for i, size in enumerate(sizes)]
+    return [float("nan") if value is None else float(value) for value in held.agg(*errors).first()]
 
 
 def cross_validate_candidates(train: DataFrame, candidates: list[Candidate], scale: float,
-                              arity: int, fold_col: str = "fold", folds: int = 5,
-                              parallelism: int = CV_PARALLELISM) -> list[float]:
+                              arity: int, saved: str, fold_col: str = "fold", folds: int = 5,
+                              parallelism: int = PARALLEL_FITS) -> list[float]:
     """Mean validation RMSE of each candidate over the keyed folds.
 
-    Candidates of one family share an estimator and run through one
-    ``CrossValidator`` over its param maps.
+    Scores are kept in the folder ``saved``, one part for each group and fold.  Parts that
+    are there are not computed again, so searches started together share the work.
     """
-    results: dict[int, float] = {}
-    by_family: dict[str, list[tuple[int, Candidate]]] = {}
-    for i, c in enumerate(candidates):
-        by_family.setdefault(c.family, []).append((i, c))
-    for family, members in by_family.items():
-        base = make_estimator(members[0][1], scale, arity)
-        maps = [make_estimator(c, scale, arity).extractParamMap() for _, c in members]
-        maps = [{base.getParam(p.name): v for p, v in m.items() if base.hasParam(p.name)}
-                for m in maps]
-        cv = CrossValidator(estimator=base, estimatorParamMaps=maps, evaluator=evaluator(),
-                            numFolds=folds, foldCol=fold_col, parallelism=parallelism,
-                            seed=SEED)
-        fitted = cv.fit(train)
-        for (i, _), metric in zip(members, fitted.avgMetrics):
-            results[i] = float(metric)
-    return [results[i] for i in range(len(candidates))]
+    spark = train.sparkSession
+    groups: dict[tuple, list[Candidate]] = {}
+    for c in candidates:
+        rest = tuple(sorted((k, v) for k, v in c.params.items() if k != "numTrees"))
+        groups.setdefault((c.family, rest), []).append(c)
+    parts = [(f"part={i:03d}-{fold}", group, fold) for i, group in enumerate(groups.values()) for fold in range(folds)]
+    random.shuffle(parts)  # searches side by side then mostly take different parts
+    parts.sort(key=lambda p: -p[1][0].params.get("maxDepth", 0) * p[1][-1].params.get("numTrees", 1))
+
+    def score(part: tuple[str, list[Candidate], int]) -> None:
+        name, group, fold = part
+        if path_exists(spark, f"{saved}/{name}"):
+            return
+        rows = [(c.family, c.text, fold, e) for c, e in
+                zip(group, _fold_rmse(train, group, fold, scale, arity, fold_col))]
+        _save_part(spark, rows, saved, name)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        for done in [pool.submit(inheritable_thread_target(spark)(score), part) for part in parts]:
+            done.result()
+    means = spark.read.parquet(saved).groupBy("family", "params").agg(F.avg("rmse").alias("rmse")).collect()
+    by_name = {(r["family"], r["params"]): r["rmse"] for r in means}
+    return [by_name[c.family, c.text] for c in candidates]
+
+
+def _save_part(spark: SparkSession, rows: list[tuple], saved: str, name: str) -> None:
+    """Write a part beside the others and move it there in one step; a part that is there stays."""
+    jvm = spark.sparkContext._jvm
+    draft = f"{saved}-drafts/{name}-{random.getrandbits(48):012x}"
+    spark.createDataFrame(rows, "family string, params string, fold int, rmse double").coalesce(1).write.parquet(draft)
+    target = jvm.org.apache.hadoop.fs.Path(f"{saved}/{name}")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.exists(target):
+        files.rename(jvm.org.apache.hadoop.fs.Path(draft), target)
 
 
 def per_fold_rmse(train: DataFrame, estimator: Estimator, fold_col: str = "fold",

@@ -32,15 +32,14 @@ def training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "aircraft"))
 
 
-# Partitions of the feature table while models are fitted.  Forests draw their samples
-# per partition, so another number gives another (equally good) forest; raise it for
-# tables whose parts would not fit in memory.
-FIT_PARTITIONS = 16
+# Rows in a partition of the feature table while models are fitted.  Forests draw their
+# samples per partition, so another value gives another (equally good) forest.
+FIT_ROWS = 50_000
 
 
-def _in_fixed_order(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+def _in_fixed_order(df: DataFrame, rows: int) -> DataFrame:
     """Deal rows to partitions by record id and sort them, whatever the cluster's size."""
-    return (df.repartition(partitions, "RecordId")
+    return (df.repartition(rows // FIT_ROWS + 1, "RecordId")
             .sortWithinPartitions("RecordId", vector_to_array(F.col(fx.FEATURES))))
 
 
@@ -55,7 +54,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     prep = fx.fit_preparation(rows)
     feats = fx.drop_helpers(prep.transform(rows))
     feats = splits.with_fold(splits.with_side(feats))
-    feats = _in_fixed_order(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _in_fixed_order(feats, rows.count()).persist(StorageLevel.MEMORY_AND_DISK)
     feats.count()
     rows.unpersist()
     return prep, feats
@@ -175,24 +174,28 @@ def cross_validated_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- tuning
 
-def tune_families(spark: SparkSession, tables_dir: str) -> str:
-    """Cross-validate all 39 candidates, refit each family's best, save the winner.
+def tune_families(spark: SparkSession, tables_dir: str,
+                  candidates: list[training.Candidate] | None = None) -> str:
+    """Cross-validate all 39 candidates (or those given), refit each family's best, save the winner.
 
     Returns the registry folder of the run.  The winner is the family with
     the lowest mean cross-validated RMSE (earlier family on ties); it is
     saved with its fitted preparation as one PipelineModel, and every
     family's result is appended to the run log.
     """
+    candidates = candidates or training.all_candidates()
     prep, feats = feature_table(spark, tables_dir)
     train = feats.filter(F.col("side") == "train")
     test = feats.filter(F.col("side") == "test")
     scale = training.penalty_scale(train)
     arity = fx.category_arity(prep)
-    candidates = training.all_candidates()
-    scores = training.cross_validate_candidates(train, candidates, scale, arity)
+    scores = training.cross_validate_candidates(
+        train, candidates, scale, arity, f"{registry.models_root(spark, tables_dir, candidates)}/scores/folds")
     cand_rows, board, models = [], [], {}
     for family in FAMILIES:
         members = [(c, s) for c, s in zip(candidates, scores) if c.family == family]
+        if not members:
+            continue
         best_i = min(range(len(members)), key=lambda i: (members[i][1], i))
         for i, (c, s) in enumerate(members):
             cand_rows.append((family, c.text, s, i == best_i))
@@ -210,16 +213,16 @@ def tune_families(spark: SparkSession, tables_dir: str) -> str:
     cand_df = spark.createDataFrame(
         cand_rows, "family string, params string, mean_rmse double, is_family_best boolean")
     champion = PipelineModel(stages=list(prep.stages) + [models[board[winner][0]]])
-    run = registry.new_run(spark, tables_dir)
+    run = registry.new_run(spark, tables_dir, candidates)
     registry.save_run(run, champion, board[winner][0], leaderboard, cand_df)
-    registry.append_run_log(spark, tables_dir, leaderboard.withColumn("run", F.lit(run)))
+    registry.append_run_log(spark, tables_dir, candidates, leaderboard.withColumn("run", F.lit(run)))
     feats.unpersist()
     return run
 
 
 def tuned_run(spark: SparkSession, tables_dir: str, reuse: bool = True) -> str:
-    """The newest saved tuning run for this input, tuning first if there is none."""
-    run = registry.latest_run(spark, tables_dir) if reuse else None
+    """The newest saved tuning run for this input and grid, tuning first if there is none."""
+    run = registry.latest_run(spark, tables_dir, training.all_candidates()) if reuse else None
     return run or tune_families(spark, tables_dir)
 
 
