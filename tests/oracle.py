@@ -8,12 +8,12 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["flights", "aircraft", "upload_lines", "code_maps", "holidays"]
+TABLES = ["flights", "aircraft", "upload_lines", "code_maps", "holidays", "airport_zones"]
 
 _DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
     "TINYINT": "tinyint", "SMALLINT": "smallint", "FLOAT": "float", "BOOLEAN": "boolean",
-    "DATE": "date", "TIMESTAMP": "timestamp", "HUGEINT": "bigint",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "HUGEINT": "bigint",
 }
 
 

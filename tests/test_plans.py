@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.plans import exploration, modeling, quality, uploads
+from tarmac.plans import exploration, modeling, operations, quality, uploads
 
 
 def _plan(df) -> str:
@@ -47,3 +47,15 @@ def test_rank_test_python_runs_on_result_rows_only(spark, sf001):
                                    exploration.daily_delay_series, quality.route_distance_fill])
 def test_no_window_over_fact_rows(spark, sf001, query):
     assert "Window [" not in _plan(query(spark, sf001))
+
+
+def test_daily_delay_parts_add_up(spark, sf001):
+    rows = {r.flight_date: r for r in operations.daily_delay_decomposition(spark, sf001).collect()}
+    days = sorted(rows)
+    for i in range(3, len(days) - 3):
+        row, around = rows[days[i]], [rows[d] for d in days[i - 3:i + 4]]
+        assert (days[i + 3] - days[i - 3]).days == 6
+        assert abs(row.trend - sum(r.mean_delay for r in around) / 7) < 1e-9
+        assert abs(sum(r.seasonal for r in around)) < 1e-9
+        assert abs(row.trend + row.seasonal + row.residual - row.mean_delay) < 1e-9
+    assert rows[days[2]].trend is None and rows[days[2]].residual is None
