@@ -100,7 +100,19 @@ def test_base_measures_and_bands(docs):
         own = brute_force.SPACED.findall(text or "")
         assert (row.base.n_words, row.base.word_chars) == (len(own), sum(map(len, own)))
         assert row.base.n_repeat_words == brute_force.repeat_words(text)
-        assert row.tokens.accepted or row.doc_id >= 40  # ordinary texts pass
+
+
+def test_ordinary_sentences_are_accepted(spark):
+    import os
+
+    texts = ["The ferry leaves the old harbour at nine and reaches the island before noon.",
+             "Das Boot verlässt den alten Hafen um neun und erreicht die Insel vor Mittag.",
+             "Паром уходит из старой гавани в девять и прибывает на остров до полудня.",
+             "aGk3 " * 200, "zq7#x!" * 60, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    measured = fertility.measure_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    got = {r.doc_id: r.tokens.accepted for r in measured.collect()}
+    assert got == {0: True, 1: True, 2: True, 3: False, 4: False, 5: False}
 
 
 def test_licence_notices(spark):
