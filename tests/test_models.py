@@ -108,18 +108,20 @@ def test_candidate_text_is_sorted_name_value_pairs():
     assert grid("forest")[0].text == "maxBins=300,maxDepth=3,numTrees=50"
 
 
-def test_prediction_store_replaces_only_the_rescored_file(spark, tmp_path):
-    from tarmac.plans.uploads import refresh_predictions
+def test_prediction_store_replaces_only_the_rescored_files(spark, tmp_path):
+    from tarmac.plans.uploads import refresh_predictions, stored_predictions
+
+    store, schema = str(tmp_path / "store"), "file_name string, line_no int, ArrDelay double, prediction double"
+
+    def refresh(rows, files):
+        refresh_predictions(store, spark.createDataFrame(rows, schema),
+                            spark.createDataFrame([(f,) for f in files], "file_name string"))
+        return sorted(tuple(r) for r in stored_predictions(spark, store).collect())
 
-    store = str(tmp_path / "store")
     # File names and values made up for the test.
-    first = spark.createDataFrame([("a.csv", 2, 1.0, 10.0), ("a.csv", 3, 2.0, 20.0),
-                                   ("b.csv", 2, 3.0, 30.0)],
-                                  "file_name string, line_no int, ArrDelay double, prediction double")
-    refresh_predictions(store, first)
-    again = spark.createDataFrame([("a.csv", 2, 1.0, 11.0)],
-                                  "file_name string, line_no int, ArrDelay double, prediction double")
-    refresh_predictions(store, again)
-    got = sorted(tuple(r) for r in spark.read.parquet(store).select(
-        "file_name", "line_no", "ArrDelay", "prediction").collect())
-    assert got == [("a.csv", 2, 1.0, 11.0), ("b.csv", 2, 3.0, 30.0)]
+    refresh([("a.csv", 2, 1.0, 10.0), ("a.csv", 3, 2.0, 20.0), ("b.csv", 2, 3.0, 30.0)], ["a.csv", "b.csv"])
+    assert refresh([("a.csv", 2, 1.0, 11.0)], ["a.csv"]) == [("a.csv", 2, 1.0, 11.0), ("b.csv", 2, 3.0, 30.0)]
+    assert refresh([], ["b.csv"]) == [("a.csv", 2, 1.0, 11.0)]
+    newest = sorted((tmp_path / "store").iterdir())[-1]
+    (newest / "files" / "_SUCCESS").rename(newest / "unfinished")  # as if the refresh had broken off
+    assert len(stored_predictions(spark, store).collect()) == 2
