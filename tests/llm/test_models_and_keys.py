@@ -20,7 +20,7 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def test_encoding_equals_the_reference_tokenizer(spark, ranks_path):
+def test_encoding_equals_tiktoken(spark, ranks_path):
     ranks = bpe.read_ranks(ranks_path)
     other = tiktoken.Encoding("plain", pat_str=bpe.SPLIT.replace(r"\p{White_Space}", r"\s").replace(
         r"\P{White_Space}", r"\S"), mergeable_ranks=ranks, special_tokens={})
