@@ -29,7 +29,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: States that are remembered; beyond, steps of pieces that aren't long are worked out each time.
 MOST_STATES = 1 << 16
 LONG_PIECE = 256
-#: Encoded pieces that are remembered before they are forgotten and learned again.
+#: Encoded pieces, and checked pairs of tokens, that are remembered.
 MOST_PIECES = 1 << 19
 #: Pieces, or tokens, handled at a time in long texts.
 STREAM_ITEMS = 1 << 18
@@ -179,9 +179,7 @@ class Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = b"".join(map(self.packed, self.transducer.encode(piece.encode())))
-        if len(piece) <= 64:
-            if len(self) >= MOST_PIECES:
-                self.clear()
+        if len(piece) <= 64 and len(self) < MOST_PIECES:  # common pieces come early
             self[piece] = ids
         return ids
 
