@@ -3,10 +3,10 @@
 A text is the set of its five-word shingles.  One hash of each shingle picks a bin
 and competes for the smallest value there; empty bins borrow from filled ones in a
 random order of their own.  Bands of bins put texts into buckets.  In each bucket
-one text is the centre and every other text is compared with it; texts that then
-still belong to different groups are compared at small tables.  The number of
-comparisons so grows with the number of texts and not with its square.  Comparisons
-use the full sets.
+one text is the centre and every other text is compared with it.  Where a bucket then
+still holds several groups, all its texts are compared with each other: as pairs of
+rows in a small bucket, as products of matrices between blocks of texts in a large
+one.  Comparisons use the full sets.
 """
 
 from __future__ import annotations
@@ -25,7 +25,12 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 BANDS = 40
 BAND_BINS = 5
-TABLE_TEXTS = 8
+#: Buckets of more texts are compared in blocks of about so many texts or shingles.
+SMALL_BUCKET = 8
+BLOCK_TEXTS = 128
+BLOCK_SHINGLES = 1 << 17
+#: Shingles that are counted in one matrix product.
+PRODUCT_SHINGLES = 1 << 12
 
 SIGNATURE = "struct<n_shingles:bigint,same:binary,bands:array<bigint>>"
 
@@ -127,22 +132,103 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(shared * 100 >= (F.size("left") + F.size("right") - shared) * SIMILAR_PERCENT).select("a", "b"))
 
 
-def _across_groups(placed: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no group yet, beyond those with the centre.
+def _small_buckets(placed: DataFrame) -> DataFrame:
+    """Pairs of texts of different groups in small buckets, beyond those with the centre."""
+    small = placed.where((F.col("members") <= SMALL_BUCKET) & (F.col("id") != F.col("centre.id")))
+    small = small.select("bucket", "id", "size", "root")
+    return (small.withColumnRenamed("id", "a").join(small.toDF("bucket", "b", "other", "other_root"), "bucket")
+            .where((F.col("a") > F.col("b")) & (F.col("root") != F.col("other_root"))).select("a", "size", "b", "other"))
 
-    Buckets are dealt into tables of about TABLE_TEXTS texts, differently for each band,
-    and pairs are formed within a table, so their number grows with the number of texts.
+
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left has in common with each one on the right."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    shared = np.zeros((len(left), len(right)), dtype=np.int64)
+
+    def members(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        codes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        place = np.searchsorted(both, codes)
+        known = np.append(both, 0)[place] == codes
+        known &= place < len(both)
+        order = np.argsort(place[known], kind="stable")
+        return place[known][order], owner[known][order]
+
+    sides = [(*members(sets), len(sets)) for sets in (left, right)]
+    for low in range(0, len(both), PRODUCT_SHINGLES):
+        width = min(PRODUCT_SHINGLES, len(both) - low)
+        found = []
+        for place, owner, n in sides:
+            part = slice(*np.searchsorted(place, [low, low + width]))
+            found.append(np.zeros((n, width), dtype=np.float32))
+            found[-1][owner[part], place[part] - low] = 1
+        shared += (found[0] @ found[1].T).astype(np.int64)
+    return shared
+
+
+def joining_links(left: list[np.ndarray], right: list[np.ndarray], roots: np.ndarray) -> list[tuple[int, int]]:
+    """Similar pairs (left, right) that join all groups between which there are any.
+
+    ``roots`` has the present group of each text, first of the left and then of the right ones.
+    """
+    shared = shared_shingles(left, right)
+    sizes = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])
+    similar = shared * 100 >= (sizes - shared) * SIMILAR_PERCENT
+    group, links = np.unique(roots, return_inverse=True)[1], []
+    for a in np.flatnonzero(similar.any(axis=1)):
+        near = np.flatnonzero(similar[a])
+        others, first = np.unique(group[len(left) + near], return_index=True)
+        new = others != group[a]
+        links += [(int(a), int(b)) for b in near[first[new]]]
+        group[np.isin(group, others[new])] = group[a]
+    return links
+
+
+def _block_links(left: pa.Array, right: pa.Array) -> pa.Array:
+    def sets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        shingles = texts.field("shingles")
+        ends = shingles.offsets.to_numpy()
+        codes = shingles.values.to_numpy().view(np.uint64)
+        return [codes[i:j] for i, j in zip(ends[:-1], ends[1:])], texts.field("group").to_numpy()
+
+    found = []
+    for a, b in zip(left, right):
+        (a, roots), (b, others) = sets(a.values), sets(b.values)
+        found.append([{"a": i, "b": j} for i, j in joining_links(a, b, np.concatenate([roots, others]))])
+    return pa.array(found, pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())])))
+
+
+def _large_buckets(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the groups in large buckets wherever two of their texts are similar.
+
+    A text belongs to one block: of its group if that is large, otherwise of its largest
+    bucket.  Two blocks are compared once if they meet in any bucket, so every pair of
+    texts in a bucket is covered.  Blocks of one and the same group are left out.
     """
-    seated = (placed.join(roots.toDF("id", "root"), "id", "left").where(F.col("id") != F.col("centre.id"))
-              .select("bucket", "id", "size", F.coalesce("root", "id").alias("root"),
-                      F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("members") / TABLE_TEXTS)).alias("seat")))
-    mixed = seated.groupBy("bucket", "seat").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    seated = seated.join(mixed.where("low <> high"), ["bucket", "seat"]).drop("low", "high")
-    others = seated.toDF("bucket", "seat", "b", "other", "other_root")
-    return (seated.withColumnRenamed("id", "a").join(others, ["bucket", "seat"])
-            .where((F.col("a") > F.col("b")) & (F.col("root") != F.col("other_root"))
-                   & (F.least("size", "other") * 100 >= F.greatest("size", "other") * SIMILAR_PERCENT))
-            .select("a", "size", "b", "other"))
+    large = placed.where(F.col("members") > SMALL_BUCKET).select("bucket", "id", "size", "members", "root")
+    mixed = large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    # The texts of one bucket are spread over several tasks.
+    mixed = mixed.select("bucket", F.explode(F.sequence(F.lit(0), F.lit(SMALL_BUCKET - 1))).alias("part"))
+    large = cut_lineage(large.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SMALL_BUCKET)).cast("int"))
+                        .join(mixed, ["bucket", "part"]).drop("part"))
+    texts = large.groupBy("id", "root").agg(F.max(F.struct("members", "bucket")).alias("most"), F.max("size").alias("size"))
+    groups = texts.groupBy("root").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK_TEXTS)
+    one_group = F.col("n").isNotNull()
+    texts = texts.join(groups, "root", "left").select(
+        "id", "size", F.xxhash64("root").alias("group"), one_group.alias("one_group"),
+        F.when(one_group, F.xxhash64("root")).otherwise(F.col("most.bucket")).alias("home"))
+    blocks = texts.groupBy("home", "one_group").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("n_blocks"))
+    texts = cut_lineage(texts.join(blocks, ["home", "one_group"]).select(
+        "id", "group", F.struct("home", "one_group", F.pmod(F.xxhash64("id"), "n_blocks").alias("number")).alias("block")))
+    meeting = large.select("bucket", "id").join(texts, "id").select("bucket", "block").distinct()
+    pairs = (meeting.toDF("bucket", "x").join(meeting.toDF("bucket", "y"), "bucket")
+             .where("x <= y AND NOT (x.one_group AND y.one_group AND x.home = y.home)").select("x", "y").distinct())
+    full = cut_lineage(texts.join(sets, "id").groupBy("block").agg(
+        F.collect_list("id").alias("ids"), F.collect_list(F.struct("group", "shingles")).alias("texts")))
+    compare = F.arrow_udf(_block_links, "array<struct<a:int,b:int>>")
+    return (pairs.join(full.toDF("x", "left_ids", "left"), "x").join(full.toDF("y", "right_ids", "right"), "y")
+            .select("left_ids", "right_ids", F.explode(compare("left", "right")).alias("link"))
+            .select(F.get("left_ids", "link.a").alias("a"), F.get("right_ids", "link.b").alias("b")))
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,7 +257,9 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     pairs = placed.where(F.col("id") != F.col("centre.id")).select(
         F.col("id").alias("a"), "size", F.col("centre.id").alias("b"), F.col("centre.size").alias("other"))
     roots = connected(_similar(pairs, sets))
-    roots = connected(roots.toDF("a", "b").unionAll(_similar(_across_groups(placed, roots), sets)))
+    placed = placed.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    roots = connected(roots.toDF("a", "b").unionAll(_similar(_small_buckets(placed), sets))
+                      .unionAll(_large_buckets(placed, sets)))
     grouped = (classes.join(roots.toDF("id", "root"), "id", "left").where("copies > 1 or root is not null")
                .select("same", F.coalesce("root", "id").alias("root")))
     return (signed.join(grouped, "same", "left")

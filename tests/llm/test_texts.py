@@ -84,6 +84,24 @@ def test_near_copies(spark, docs):
     assert near_copies.near_copy_groups(docs.limit(0)).count() == 0
 
 
+def test_few_near_copies_in_a_large_group_of_edited_texts(spark):
+    """Most of these made-up texts are a little too different, but share large buckets."""
+    draw = random.Random(5)
+    base = [f"w{draw.randrange(10**6)}" for _ in range(304)]
+    edited = [draw.sample(range(304), 7) for _ in range(200)]
+    texts = {}
+    for key, places in enumerate(edited + edited[:50]):  # only edits at the same places leave texts similar
+        own = base.copy()
+        for place in places:
+            own[place] = f"e{draw.randrange(10**9)}"
+        texts[key] = " ".join(own)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = brute_force.near_groups(texts)
+    assert 1 < len(set(expected.values())) < len(texts)
+    got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
+    assert got == expected
+
+
 def test_long_chains_have_one_root(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in near_copies.connected(links).collect()}
