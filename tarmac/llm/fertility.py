@@ -2,8 +2,9 @@
 
 Ordinary prose gives a fairly steady number of characters per token, few characters
 that the vocabulary only knows as bytes, and many different tokens.  Each script has
-its own bands for these three; texts outside them are rejected, as are texts that are
-very short or mostly repeat themselves.
+its own outer bands for these three, and each language the range that is usual among
+its documents; texts outside them are rejected, as are texts that are very short or
+mostly repeat themselves.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import words
-from tarmac.session import read_table
+from tarmac.session import cut_lineage, read_table
 
 REPEAT_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
@@ -27,6 +28,10 @@ BASE = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:big
 TOKENS = "struct<script:string,chars_per_token:double,byte_share:double,evenness:double,accepted:boolean>"
 #: Tokens beyond which a longer text isn't expected to hold ever more different ones.
 VARIED_TOKENS = 256
+#: A value is unusual if it is so many interquartile ranges outside the quartiles.
+FENCE = 1.5
+#: Share of byte tokens that is never unusual, as most languages have hardly any.
+FEW_BYTES = 0.10
 
 
 class Band(NamedTuple):
@@ -127,13 +132,37 @@ def measure_texts(docs: DataFrame, model_path: str, text: str = "text") -> DataF
     return docs.withColumns({"base": base(F.col(text)), "tokens": F.arrow_udf(tokens, TOKENS)(F.col(text))})
 
 
+def usual_ranges(measured: DataFrame) -> DataFrame:
+    """Usual ranges of the token measures for each ``lang`` and ``script``.
+
+    Texts with the same measures count once, so that many copies don't narrow a range.
+    """
+    names = ["chars_per_token", "byte_share", "evenness"]
+    quartiles = (measured.where("NOT base_failed AND evenness IS NOT NULL").select("lang", "script", *names).distinct()
+                 .groupBy("lang", "script").agg(*(F.percentile(F.round(n, 3), [0.25, 0.75]).alias(n) for n in names)))
+
+    def fence(name: str, side: int) -> Column:
+        low, high = F.col(name)[0], F.col(name)[1]
+        return high + FENCE * (high - low) if side else low - FENCE * (high - low)
+
+    return quartiles.select(
+        F.col("lang").alias("of_lang"), F.col("script").alias("of_script"),
+        fence("chars_per_token", 0).alias("least_chars"), fence("chars_per_token", 1).alias("most_chars"),
+        F.greatest(fence("byte_share", 1), F.lit(FEW_BYTES)).alias("most_bytes"), fence("evenness", 0).alias("least_evenness"))
+
+
 def document_fertility(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Word, symbol, repeat and token measures of every document, and whether it is kept.
 
     The vocabulary is the SentencePiece one in the folder TOKENIZER_DIR unless a path is given.
     """
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = measure_texts(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_path)
+    docs = measure_texts(read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text"), model_path)
     failed = F.expr("base.n_words < 20 OR 100 * base.n_repeat_words > 30 * base.n_words")
-    return (docs.select("doc_id", "base.*", failed.alias("base_failed"), "tokens.*")
-            .withColumn("kept", ~F.col("base_failed") & F.col("accepted")).drop("accepted"))
+    docs = cut_lineage(docs.select("doc_id", "lang", "base.*", failed.alias("base_failed"), "tokens.*"))
+    usual = F.expr("round(chars_per_token, 3) BETWEEN least_chars AND most_chars"
+                   " AND round(byte_share, 3) <= most_bytes AND round(evenness, 3) >= least_evenness")
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & (F.col("script") == F.col("of_script"))
+    return (docs.join(F.broadcast(usual_ranges(docs)), same, "left")
+            .withColumn("kept", ~F.col("base_failed") & F.col("accepted") & F.coalesce(usual, F.lit(False)))
+            .select(*(c for c in docs.columns if c not in ("lang", "accepted")), "kept"))

@@ -133,6 +133,13 @@ def test_ordinary_sentences_are_accepted(spark):
     assert got == {0: True, 1: True, 2: True, 3: False, 4: False, 5: False}
 
 
+def test_most_poor_and_few_good_texts_are_rejected(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")
+    judged = fertility.document_fertility(spark, sf001).where("not base_failed").join(labels, "doc_id")
+    kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] < 0.5 and kept[1] > 0.9
+
+
 def test_licence_notices(spark):
     texts = ["Some text.\nLicensed under the Apache License, Version 2.0.\nMore.", "released under the  MIT license!",
              "Released under the moon", None, "", "MIT"]
