@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
 import os
-from collections.abc import Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -33,7 +35,8 @@ LONG_PIECE = 256
 MOST_PIECES = 1 << 19
 #: Pieces, or tokens, handled at a time in long texts.
 STREAM_ITEMS = 1 << 18
-_encoders: dict[str, Pieces] = {}
+#: Seconds without work after which a worker frees its encoder, so that later stages have the memory.
+IDLE_SECONDS = 5
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,7 +56,7 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.halves = {rank: self._halves(token) for token, rank in ranks.items()}
+        self.halves: dict[int, tuple[int, int] | None] = {}
         self.tree: dict[int, int] = {}  # 256 * node + byte: next node
         self.token_at: list[int | None] = [None]
         for token, rank in ranks.items():
@@ -72,8 +75,13 @@ class Transducer:
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def _halves(self, token: bytes) -> tuple[int, int] | None:
+    def halves_of(self, rank: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a single byte."""
+        if rank not in self.halves:
+            self.halves[rank] = self._halves(self.bytes_of[rank])
+        return self.halves[rank]
+
+    def _halves(self, token: bytes) -> tuple[int, int] | None:
         parts = [token[i:i + 1] for i in range(len(token))]
         while len(parts) > 2:
             _, i = min((self.ranks.get(a + b, 1 << 40), i)
@@ -97,7 +105,7 @@ class Transducer:
             if joined is not None and (joined, 0) < due:
                 known = False
                 break
-            inner_a, inner_b = self.halves[a], self.halves[b]
+            inner_a, inner_b = self.halves_of(a), self.halves_of(b)
             if inner_a is None and inner_b is None:
                 known = True
                 break
@@ -191,6 +199,33 @@ class Pieces(dict):
         return b"".join(iter(lambda: b"".join(map(self.__getitem__, islice(pieces, STREAM_ITEMS))), b""))
 
 
+class KeptEncoder:
+    """The encoder of a Python worker: kept between tasks, freed when no text came for a while."""
+
+    def __init__(self):
+        self.version, self.pieces, self.alarm = "", None, None
+
+    def get(self, version: str, ranks: Callable[[], dict[bytes, int]]) -> Pieces:
+        if self.alarm:
+            self.alarm.cancel()
+        pieces = self.pieces if self.version == version else None
+        if pieces is None:
+            self.version, self.pieces = version, None
+            self.pieces = pieces = Pieces(ranks())
+        return pieces
+
+    def rest(self) -> None:
+        self.alarm = threading.Timer(IDLE_SECONDS, self.free)
+        self.alarm.daemon = True
+        self.alarm.start()
+
+    def free(self) -> None:
+        self.pieces = None
+
+
+_kept = KeptEncoder()
+
+
 def decode_stream(ids: Iterable[int], tokens: list[bytes], items: int = STREAM_ITEMS) -> Iterator[str]:
     """Text of a stream of ids, as soon as its characters are complete.
 
@@ -215,14 +250,18 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", tokens: s
 
     A null or empty text has no ids.  An existing column of that name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))  # one vocabulary
+    ranks = read_ranks(ranks_path)  # one vocabulary
+    version = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    from tarmac.llm import bpe  # by its name, so that tasks share what the worker keeps
 
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
-        if ranks_path not in _encoders:
-            _encoders[ranks_path] = Pieces(shared.value)
-        encode = _encoders[ranks_path].encode
-        return pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
+        encode = bpe._kept.get(version, lambda: shared.value).encode
+        ids = pa.array([encode(t.as_py() or "") for t in texts], pa.binary())
+        bpe._kept.rest()
+        return ids
 
     # Declared as not repeatable, so that Spark runs it once however many columns use the result.
     return docs.withColumn(tokens, encoded.asNondeterministic()(F.col(text)))

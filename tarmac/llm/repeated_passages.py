@@ -123,7 +123,8 @@ def _saved(df: DataFrame) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """(id_key, row_key, runs) of the repeated windows of ``docs`` (id_key, row_key, text).
 
-    A run has the place of its first window and the number of windows.
+    A run has the place of its first window and the number of windows.  Equal rows have equal
+    keys; their runs are listed once for all of them.
     """
     cut = F.arrow_udf(lambda texts: words.by_block(_stretches, texts), STRETCHES)
     pack = F.arrow_udf(lambda texts, listed: words.by_block(_packed, texts, listed), PACKED)
@@ -131,8 +132,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                             .select("id_key", "row_key", "s.*"))
     again = stretches.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1")
     moving = (stretches.join(again, "minimiser").groupBy("id_key", "row_key")
-              .agg(F.collect_list(F.struct("minimiser", F.ceil(F.col("n") / MINIMISER_STRETCHES).alias("parts"),
-                                           "start", "windows")).alias("listed"), F.count(F.lit(1)).alias("n")))
+              .agg(F.collect_set(F.struct("minimiser", F.ceil(F.col("n") / MINIMISER_STRETCHES).alias("parts"),
+                                          "start", "windows")).alias("listed"), F.count(F.lit(1)).alias("n")))
     moving = _saved(moving)
     buckets = (moving.agg(F.sum("n")).first()[0] or 0) // BUCKET_STRETCHES + 1
     part = F.pmod(F.xxhash64("row_key", "start"), F.col("parts"))
@@ -146,7 +147,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     late = (counted.where("window is not null and found = 1").join(total, ["minimiser", "window"])
             .select("id_key", "row_key", "start", "windows"))
     return (counted.where("window is null").select("id_key", "row_key", "start", "windows").unionAll(late)
-            .groupBy("id_key", "row_key").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+            .groupBy("id_key", "row_key").agg(F.collect_set(F.struct("start", "windows")).alias("runs")))
 
 
 def _without_repeats(texts: pa.Array, runs: pa.Array) -> pa.Array:
@@ -164,14 +165,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     are, and so does white space within what is left.  Of two equal rows with a window,
     each repeats the other.
     """
-    columns = docs.columns
-    keyed = docs.withColumns({"id_key": F.xxhash64(F.col(key)), "row_key": F.xxhash64(F.col(key), F.col(text))})
-    repeated = repeated_windows(keyed.select("id_key", "row_key", F.col(text).alias("text")))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.xxhash64(F.col(key)).alias("id_key"),
+                        F.xxhash64(F.col(key), F.col(text)).alias("row_key"))
+    repeated = repeated_windows(keyed.select("id_key", "row_key", "text"))
     clean = F.arrow_udf(lambda texts, runs: words.by_block(_without_repeats, texts, runs), "string")
+    left = F.when(F.col("runs").isNotNull(), clean("text", "runs")).otherwise(F.col("text"))
     return (keyed.join(repeated, ["id_key", "row_key"], "left")
-            .withColumn(text, F.when(F.col("runs").isNotNull(), clean(F.col(text), F.col("runs")))
-                        .otherwise(F.col(text)))
-            .select(*columns))
+            .select(*[(left if name == text else F.col("row")[name]).alias(name) for name in docs.columns]))
 
 
 def count_words(texts: pa.Array) -> pa.Array:

@@ -65,6 +65,25 @@ def test_shards_differ_by_one_row_and_move_little(spark):
     assert sharding.assign_shards(rows.limit(0), "id", 8).count() == 0
 
 
+def test_a_thousand_shards_and_own_columns(spark):
+    rows = spark.range(5000).selectExpr("id", "1 AS rank", "'a' AS low", "'b' AS cell", "'c' AS copies")
+    placed = sharding.assign_shards(rows, "id", 1000)
+    assert placed.columns == [*rows.columns, "shard", "slot"]
+    assert placed.drop("shard", "slot").exceptAll(rows).count() == 0
+    sizes = placed.groupBy("shard").count().collect()
+    assert len(sizes) == 1000 and {r["count"] for r in sizes} == {5}
+
+
+def test_idle_encoders_are_freed(monkeypatch):
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.01)
+    kept, ranks = bpe.KeptEncoder(), {bytes([i]): i for i in range(256)}
+    first = kept.get("one", lambda: ranks)
+    assert kept.get("one", dict) is first and kept.get("two", lambda: ranks) is not first
+    kept.rest()
+    kept.alarm.join()
+    assert kept.pieces is None
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_url_verdicts(spark, request, tables):
     folder = request.getfixturevalue(tables)

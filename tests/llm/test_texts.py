@@ -75,6 +75,17 @@ def test_repeated_passages(docs, monkeypatch, together):
     assert repeated_passages.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_equal_rows_list_their_runs_once(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text, "a", "b")] * 300 + [(8, text + " more", "a", "b"), (9, "short", "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string, runs string")
+    keyed = docs.selectExpr("xxhash64(doc_id) AS id_key", "xxhash64(doc_id, text) AS row_key", "text")
+    assert {len(r.runs) for r in repeated_passages.repeated_windows(keyed).collect()} <= {1, 2, 3}
+    left = repeated_passages.remove_repeats(docs)
+    assert left.columns == docs.columns
+    assert {tuple(r) for r in left.collect()} == {(7, "", "a", "b"), (8, "more", "a", "b"), (9, "short", "a", "b")}
+
+
 def test_near_copies(spark, docs):
     texts = _texts()
     got = {r.doc_id: r.component_id for r in near_copies.near_copy_groups(docs).collect()}
