@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.metrics import rmse
 from tarmac.modeling.features import FEATURES
+from tarmac.modeling.tree_tables import at_depth, depth_table, with_depth_predictions
 from tarmac.schemas import FAMILIES, FIXED_PARAMS, GRIDS, LABEL, SEED
 from tarmac.session import path_exists
 
@@ -64,6 +65,9 @@ class Candidate:
     family: str
     params: dict
 
+    def __hash__(self) -> int:
+        return hash((self.family, self.text))
+
     @property
     def text(self) -> str:
         """``name=value`` pairs sorted by name, comma-joined."""
@@ -119,24 +123,30 @@ def _fold_rmse(train: DataFrame, group: list[Candidate], fold: int, scale: float
                fold_col: str) -> list[float]:
     """Validation RMSE on one fold of each candidate of a group.
 
-    Forests that differ in their number of trees form a group: several small forests with
-    seeds of their own are fitted, and the larger ones are averages of them.
+    Trees and forests that differ in depth or in their number of trees form a group.  Only the
+    deepest is fitted and then read at every depth.  Of forests, several small ones with seeds
+    of their own are fitted, and the larger ones are averages of them.
     """
     fit_rows, held = train.filter(F.col(fold_col) != fold), train.filter(F.col(fold_col) == fold)
-    sizes = [c.params.get("numTrees", 1) for c in group]
-    part = math.gcd(*sizes)
-    columns = []
-    for i in range(max(sizes) // part):
-        first = group[0] if "numTrees" not in group[0].params else Candidate(
-            group[0].family, {**group[0].params, "numTrees": part})
-        estimator = make_estimator(first, scale, arity)
-        if i:
-            estimator = estimator.setSeed(SEED + i)
-        columns.append(f"_part{i}")
-        held = estimator.fit(fit_rows).transform(held).withColumnRenamed("prediction", columns[-1])
-    errors = [rmse(LABEL, sum(F.col(c) for c in columns[:size // part]) / (size // part)).alias(f"_{i}")
-              for i, size in enumerate(sizes)]
-    return [float("nan") if value is None else float(value) for value in held.agg(*errors).first()]
+    if group[0].family not in ("tree", "forest"):
+        (candidate,) = group
+        scored = make_estimator(candidate, scale, arity).fit(fit_rows).transform(held)
+        predictions = [F.col("prediction")]
+    else:
+        sizes = [c.params.get("numTrees", 1) for c in group]
+        part = math.gcd(*sizes)
+        deepest = {**group[0].params, "maxDepth": max(c.params["maxDepth"] for c in group)}
+        if "numTrees" in deepest:
+            deepest["numTrees"] = part
+        scored, columns = held, [f"_part{i}" for i in range(max(sizes) // part)]
+        for i, column in enumerate(columns):
+            estimator = make_estimator(Candidate(group[0].family, deepest), scale, arity).setSeed(SEED + i)
+            model = estimator.fit(fit_rows)
+            scored = with_depth_predictions(model, scored, depth_table(train.sparkSession, model), column)
+        predictions = [sum(at_depth(column, c.params["maxDepth"]) for column in columns[:size // part]) / (size // part)
+                       for c, size in zip(group, sizes)]
+    errors = scored.agg(*[rmse(LABEL, p).alias(f"_{i}") for i, p in enumerate(predictions)]).first()
+    return [float("nan") if value is None else float(value) for value in errors]
 
 
 def cross_validate_candidates(train: DataFrame, candidates: list[Candidate], scale: float,
@@ -150,11 +160,12 @@ def cross_validate_candidates(train: DataFrame, candidates: list[Candidate], sca
     spark = train.sparkSession
     groups: dict[tuple, list[Candidate]] = {}
     for c in candidates:
-        rest = tuple(sorted((k, v) for k, v in c.params.items() if k != "numTrees"))
+        shared = ("numTrees", "maxDepth") if c.family in ("tree", "forest") else ()
+        rest = tuple(sorted((k, v) for k, v in c.params.items() if k not in shared))
         groups.setdefault((c.family, rest), []).append(c)
     parts = [(f"part={i:03d}-{fold}", group, fold) for i, group in enumerate(groups.values()) for fold in range(folds)]
     random.shuffle(parts)  # searches side by side then mostly take different parts
-    parts.sort(key=lambda p: -p[1][0].params.get("maxDepth", 0) * p[1][-1].params.get("numTrees", 1))
+    parts.sort(key=lambda p: -max(c.params.get("maxDepth", 0) * c.params.get("numTrees", 20) for c in p[1]))
 
     def score(part: tuple[str, list[Candidate], int]) -> None:
         name, group, fold = part
@@ -172,6 +183,18 @@ def cross_validate_candidates(train: DataFrame, candidates: list[Candidate], sca
     return [by_name[c.family, c.text] for c in candidates]
 
 
+def fit_side_by_side(train: DataFrame, candidates: list[Candidate], scale: float, arity: int,
+                     parallelism: int = PARALLEL_FITS) -> dict[Candidate, Model]:
+    """The model of each candidate, all fitted at the same time."""
+    def fit(candidate: Candidate) -> Model:
+        return make_estimator(candidate, scale, arity).fit(train)
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        # The last families take longest, so they start first.
+        running = {c: pool.submit(inheritable_thread_target(train.sparkSession)(fit), c) for c in reversed(candidates)}
+        return {c: model.result() for c, model in running.items()}
+
+
 def _save_part(spark: SparkSession, rows: list[tuple], saved: str, name: str) -> None:
     """Write a part beside the others and move it there in one step; a part that is there stays."""
     jvm = spark.sparkContext._jvm

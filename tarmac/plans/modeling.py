@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.metrics import mae, mape, r2, rmse
 from tarmac.modeling import features as fx
 from tarmac.modeling import registry, splits, training
+from tarmac.modeling.tree_tables import depth_table, with_depth_predictions
 from tarmac.operators import cleaning
 from tarmac.operators.joins import encode_by_dictionary
 from tarmac.schemas import CATEGORY_COLUMNS, FAMILIES, FEATURE_SLOTS, LABEL, SCALED_INPUTS
@@ -150,6 +151,22 @@ def decision_tree_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame
                         training.Candidate("tree", {"maxDepth": 10, "maxBins": 300}))
 
 
+def tree_depth_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leaves and error per side of the depth-10 tree when cut at each depth, from one fit."""
+    prep, feats = feature_table(spark, tables_dir)
+    tree = training.make_estimator(training.Candidate("tree", {"maxDepth": 10, "maxBins": 300}), 1.0,
+                                   fx.category_arity(prep)).fit(feats.filter(F.col("side") == "train"))
+    table = depth_table(spark, tree)
+    scored = with_depth_predictions(tree, feats.select("side", LABEL, fx.FEATURES), table, "by_depth")
+    depths = range(len(table.leaves))
+    errors = {row["side"]: row for row in scored.groupBy("side").agg(
+        *[rmse(LABEL, F.get("by_depth", F.lit(d))).alias(f"d{d}") for d in depths]).collect()}
+    feats.unpersist()
+    rows = [(d, table.leaves[d], *[errors[side][f"d{d}"] if side in errors else None for side in ("train", "test")])
+            for d in depths]
+    return spark.createDataFrame(rows, "depth int, leaves bigint, train_rmse double, test_rmse double")
+
+
 def boosted_trees_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty depth-7 boosted trees, step 0.1: error per side."""
     return _side_report(spark, tables_dir,
@@ -191,19 +208,16 @@ def tune_families(spark: SparkSession, tables_dir: str,
     arity = fx.category_arity(prep)
     scores = training.cross_validate_candidates(
         train, candidates, scale, arity, f"{registry.models_root(spark, tables_dir, candidates)}/scores/folds")
-    cand_rows, board, models = [], [], {}
+    cand_rows, best = [], {}
     for family in FAMILIES:
         members = [(c, s) for c, s in zip(candidates, scores) if c.family == family]
-        if not members:
-            continue
-        best_i = min(range(len(members)), key=lambda i: (members[i][1], i))
-        for i, (c, s) in enumerate(members):
-            cand_rows.append((family, c.text, s, i == best_i))
-        best, cv_rmse = members[best_i]
-        model = training.make_estimator(best, scale, arity).fit(train)
-        holdout = model.transform(test).agg(rmse(LABEL, "prediction")).first()[0]
-        models[family] = model
-        board.append((family, best.text, cv_rmse, float(holdout)))
+        if members:
+            best_i = min(range(len(members)), key=lambda i: (members[i][1], i))
+            best[family] = members[best_i]
+            cand_rows += [(family, c.text, s, i == best_i) for i, (c, s) in enumerate(members)]
+    models = training.fit_side_by_side(train, [c for c, _ in best.values()], scale, arity)
+    board = [(family, c.text, cv_rmse, float(models[c].transform(test).agg(rmse(LABEL, "prediction")).first()[0]))
+             for family, (c, cv_rmse) in best.items()]
     winner = min(range(len(board)), key=lambda i: (board[i][2], i))
     leaderboard = spark.createDataFrame(
         [(f, p, cv, ho, i == winner, rank) for i, (f, p, cv, ho) in enumerate(board)
@@ -212,7 +226,7 @@ def tune_families(spark: SparkSession, tables_dir: str,
         "is_best boolean, rank int")
     cand_df = spark.createDataFrame(
         cand_rows, "family string, params string, mean_rmse double, is_family_best boolean")
-    champion = PipelineModel(stages=list(prep.stages) + [models[board[winner][0]]])
+    champion = PipelineModel(stages=list(prep.stages) + [models[best[board[winner][0]][0]]])
     run = registry.new_run(spark, tables_dir, candidates)
     registry.save_run(run, champion, board[winner][0], leaderboard, cand_df)
     registry.append_run_log(spark, tables_dir, candidates, leaderboard.withColumn("run", F.lit(run)))

@@ -80,6 +80,23 @@ def test_ingest_holds_lines_until_header_and_survives_restart(spark):
     assert [(q.line_no, q.failed_columns) for q in quarantine] == [(3, "DepDelay")]
 
 
+def test_nothing_arrived_and_a_broken_off_write(spark):
+    folder = tempfile.mkdtemp(prefix="tarmac-broken-")
+    os.makedirs(f"{folder}/arrivals")
+    assert run_ingest(spark, f"{folder}/arrivals", f"{folder}/out").count() == 0
+    _arrive(_made_up_lines(spark), folder)
+    rows = run_ingest(spark, f"{folder}/arrivals", f"{folder}/out")
+    (epoch,) = os.listdir(f"{folder}/out/typed")
+    (attempt,) = os.listdir(f"{folder}/out/typed/{epoch}")
+    broken = f"{folder}/out/typed/{epoch}/attempt=0"  # as if the first attempt had stopped before its end
+    os.makedirs(broken)
+    for name in os.listdir(f"{folder}/out/typed/{epoch}/{attempt}"):
+        if name.endswith(".parquet"):
+            os.link(f"{folder}/out/typed/{epoch}/{attempt}/{name}", f"{broken}/{name}")
+    again = run_ingest(spark, f"{folder}/arrivals", f"{folder}/out")
+    assert sorted(map(str, again.collect())) == sorted(map(str, rows.collect())) and again.count() == 4
+
+
 def test_lines_wait_for_a_header_that_comes_days_later(spark):
     folder = tempfile.mkdtemp(prefix="tarmac-late-")
     lines = _made_up_lines(spark)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.metrics import rmse
 from tarmac.modeling import registry, training
 from tarmac.modeling.training import Candidate
+from tarmac.modeling.tree_tables import at_depth, depth_table, with_depth_predictions
 from tarmac.plans import modeling
 from tarmac.schemas import LABEL
 
@@ -29,6 +30,40 @@ def test_elastic_net_solves_the_stated_problem(spark, mix):
     assert model.coefficients[0] == pytest.approx(want, rel=2e-3)
 
 
+def test_cut_trees_equal_shallow_ones(spark, sf0001):
+    prep, features = modeling.feature_table(spark, sf0001)
+    arity = modeling.fx.category_arity(prep)
+    deep, shallow = (training.make_estimator(Candidate("tree", {"maxDepth": d, "maxBins": 300}), 1.0, arity).fit(features)
+                     for d in (6, 2))
+    table = depth_table(spark, deep)
+    assert table.leaves[0] == 1 and len(table.leaves) == deep.depth + 1
+    assert table.leaves[-1] == (deep.numNodes + 1) // 2
+    both = with_depth_predictions(deep, shallow.transform(features).withColumnRenamed("prediction", "small"), table, "cut")
+    off = deep.transform(both).agg(F.max(F.abs(at_depth("cut", 2) - F.col("small"))),
+                                   F.max(F.abs(at_depth("cut", 99) - F.col("prediction")))).first()
+    assert max(off) < 1e-9
+
+
+def test_whole_forests_are_read_from_their_leaves(spark, sf0001):
+    prep, features = modeling.feature_table(spark, sf0001)
+    forest = training.make_estimator(Candidate("forest", {"maxDepth": 4, "maxBins": 300, "numTrees": 5}), 1.0,
+                                     modeling.fx.category_arity(prep)).fit(features)
+    both = forest.transform(with_depth_predictions(forest, features, depth_table(spark, forest), "cut"))
+    root = F.abs(at_depth("cut", 0) - F.lit(both.agg(F.avg(LABEL)).first()[0]))
+    off = both.agg(F.max(F.abs(at_depth("cut", 4) - F.col("prediction"))), F.max(root)).first()
+    assert off[0] < 1e-9 and off[1] < 5
+
+
+def test_tree_error_by_depth(spark, sf0001):
+    rows = modeling.tree_depth_error(spark, sf0001).collect()
+    assert [r.depth for r in rows] == list(range(len(rows))) and rows[0].leaves == 1
+    assert all(a.leaves < b.leaves <= 2 * a.leaves and b.train_rmse <= a.train_rmse * (1 + 1e-9)
+               for a, b in zip(rows, rows[1:]))
+    whole = {r.side: r for r in modeling.decision_tree_delay_model(spark, sf0001).collect()}
+    assert rows[0].test_rmse == pytest.approx(whole["test"].baseline_rmse, rel=1e-9)
+    assert rows[-1].test_rmse == pytest.approx(whole["test"].rmse, rel=1e-9)
+
+
 def test_the_winner_is_saved_and_scores_as_reported(spark, sf0001):
     grid = [Candidate("linear", {"regParam": 0.01, "elasticNetParam": 0.0}),
             Candidate("tree", {"maxDepth": 2, "maxBins": 300}),
