@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.broadcasts import broadcast_dimension
 from tarmac.schemas import LABEL, LABEL_HIGH, LABEL_LOW, LEAKAGE_COLUMNS
+from tarmac.session import cut_lineage
 
 
 def is_missing(df: DataFrame, name: str) -> Column:
@@ -144,7 +146,7 @@ def unrecoverable_routes(df: DataFrame, col: str = "Distance") -> DataFrame:
 
 def route_exclude(df: DataFrame, routes: DataFrame) -> DataFrame:
     """Remove flights on the given directed routes (an anti join on Origin, Dest)."""
-    return df.join(routes, ["Origin", "Dest"], "left_anti")
+    return df.join(broadcast_dimension(cut_lineage(routes)), ["Origin", "Dest"], "left_anti")
 
 
 def impute_by_route(df: DataFrame, col: str = "Distance", reverse: bool = True,
@@ -154,20 +156,20 @@ def impute_by_route(df: DataFrame, col: str = "Distance", reverse: bool = True,
 
     The donor value is the smallest known value on the route among the rows
     of ``donors`` (``df`` itself by default).  The route table holds one row
-    per directed route, so the joins are small; ``source_col`` records where
+    per directed route and is broadcast if its size allows; ``source_col`` records where
     each value came from: 'own', 'route', 'reverse' or null.
     """
     pool = df if donors is None else donors
     known = pool.filter(~is_missing(pool, col))
-    route_min = known.groupBy("Origin", "Dest").agg(F.min(col).alias("_route_value"))
-    out = df.join(route_min, ["Origin", "Dest"], "left")
+    route_min = cut_lineage(known.groupBy("Origin", "Dest").agg(F.min(col).alias("_route_value")))
+    out = df.join(broadcast_dimension(route_min), ["Origin", "Dest"], "left")
     fill = F.coalesce(F.when(~is_missing(df, col), F.col(col)), F.col("_route_value"))
     source = (F.when(~is_missing(df, col), "own")
               .when(F.col("_route_value").isNotNull(), "route"))
     if reverse:
         rev = route_min.select(F.col("Origin").alias("Dest"), F.col("Dest").alias("Origin"),
                                F.col("_route_value").alias("_reverse_value"))
-        out = out.join(rev, ["Origin", "Dest"], "left")
+        out = out.join(broadcast_dimension(rev), ["Origin", "Dest"], "left")
         fill = F.coalesce(fill, F.col("_reverse_value"))
         source = source.when(F.col("_reverse_value").isNotNull(), "reverse")
     cols = {col: fill}

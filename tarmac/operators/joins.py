@@ -1,6 +1,6 @@
 """Dimension joins: aircraft enrichment, saved dictionaries and holidays.
 
-Dimensions are broadcast only after their row count is checked against a
+Dimensions are broadcast only after their size is checked against a
 limit; beyond it the join is left to Spark (sort-merge, with adaptive query
 execution free to switch strategies at run time).
 """
@@ -9,21 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.operators.broadcasts import broadcast_dimension
 from tarmac.operators.cleaning import drop_incomplete
-
-# Largest dimension that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
+from tarmac.session import cut_lineage
 
 def complete_aircraft(aircraft: DataFrame) -> DataFrame:
     """Aircraft records with a value in every column."""
@@ -42,6 +33,27 @@ def enrich_aircraft(flights: DataFrame, aircraft: DataFrame, on: str = "TailNum"
     return flights.join(broadcast_dimension(dim), on, how)
 
 
+def aircraft_on_date(flights: DataFrame, aircraft: DataFrame, date: str = "flight_date") -> DataFrame:
+    """``flights`` with issue_date and attributes of the aircraft record that was valid on ``date``.
+
+    Only complete records count.  A record is valid from its issue date until the next record of
+    the same tail is issued; one without a real date is older than all others.  Of records with
+    one date, the smallest attributes win.  So a flight never meets two records, and one without
+    any keeps its row with nulls.
+    """
+    text = F.col("IssueDate")
+    issued = F.when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "MM/dd/yyyy"))
+    attributes = ["PlaneYear", "PlaneModel", "PlaneEngineType"]
+    records = (complete_aircraft(aircraft).groupBy("TailNum", issued.alias("issue_date"))
+               .agg(F.min(F.struct(*attributes)).alias("a")).select("TailNum", "issue_date", "a.*"))
+    by_date = Window.partitionBy("TailNum").orderBy(F.asc_nulls_first("issue_date"))
+    records = broadcast_dimension(cut_lineage(records.withColumn("_until", F.lead("issue_date").over(by_date))
+                                              .withColumnRenamed("TailNum", "_tail")))
+    valid = ((F.col("TailNum") == F.col("_tail")) & F.coalesce(F.col("issue_date") <= F.col(date), F.lit(True))
+             & F.coalesce(F.col(date) < F.col("_until"), F.lit(True)))
+    return flights.join(records, valid, "left").drop("_tail", "_until")
+
+
 def encode_by_dictionary(df: DataFrame, dictionaries: DataFrame,
                          columns: Iterable[str], unseen: str = "keep") -> DataFrame:
     """Add ``<col>Index`` codes from a saved ``(column_name, label, index)`` table.

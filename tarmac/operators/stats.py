@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tarmac.functions.distributions import chi2_upper_tail
+from tarmac.operators.broadcasts import broadcast_dimension
 from tarmac.session import cut_lineage
 
 # Accuracy of percentile_approx: rank error about n / APPROX_ACCURACY.
@@ -102,13 +103,14 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, whisker: float = 1.5,
                          F.col("_q")[0].cast("double").alias("q1"),
                          F.col("_q")[1].cast("double").alias("median"),
                          F.col("_q")[2].cast("double").alias("q3"))
-    fenced = source.join(quart.select(*by, "q1", "q3"), list(by))
+    quart = broadcast_dimension(cut_lineage(quart))
+    fenced = source.join(quart, list(by))
     iqr = F.col("q3") - F.col("q1")
     low_fence = F.col("q1") - whisker * iqr
     high_fence = F.col("q3") + whisker * iqr
-    whiskers = fenced.groupBy(*by).agg(
+    whiskers = broadcast_dimension(cut_lineage(fenced.groupBy(*by).agg(
         F.min(F.when(c >= low_fence, c)).cast("double").alias("lower_whisker"),
-        F.max(F.when(c <= high_fence, c)).cast("double").alias("upper_whisker"))
+        F.max(F.when(c <= high_fence, c)).cast("double").alias("upper_whisker"))))
     out = quart.join(whiskers, list(by))
     outliers = (fenced.join(whiskers, list(by))
                 .groupBy(*by).agg(F.sum(F.when((c < F.col("lower_whisker")) |

@@ -9,9 +9,9 @@ registry and reused by later queries of the same session on the same input.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from tarmac.modeling import registry, splits, training
 from tarmac.modeling.tree_tables import depth_table, with_depth_predictions
 from tarmac.operators import cleaning
 from tarmac.operators.joins import encode_by_dictionary
+from tarmac.operators.numbering import number_rows
 from tarmac.schemas import CATEGORY_COLUMNS, FAMILIES, FEATURE_SLOTS, LABEL, SCALED_INPUTS
 from tarmac.session import read_table, run_dir
 from tarmac.sources.dictionaries import write_dictionary
@@ -173,6 +174,38 @@ def boosted_trees_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame
                         training.Candidate("boosted", {"maxDepth": 7, "maxBins": 400}))
 
 
+def shuffled_errors(model: Model, rows: DataFrame) -> dict[str, float]:
+    """Error of the model on ``rows``, as they are (key "") and with one feature at a time shuffled.
+
+    Every row takes the feature's value from a partner row; each row is partner once.
+    """
+    rows = rows.select("RecordId", LABEL, vector_to_array(fx.FEATURES).alias("own"))
+    keys = ["RecordId", "own"]
+    partners = number_rows(rows, keys, "place", seed=1).select("place", F.col("own").alias("other"))
+    both = number_rows(rows, keys, "place").join(partners, "place")
+    variants = [F.struct(F.lit("").alias("feature"), F.col("own").alias("slots"))] + [
+        F.struct(F.lit(name).alias("feature"), F.array(
+            *[F.col("other" if i == slot else "own")[i] for i in range(len(FEATURE_SLOTS))]).alias("slots"))
+        for slot, name in enumerate(FEATURE_SLOTS)]
+    tested = both.select(LABEL, F.explode(F.array(*variants)).alias("v")).select(
+        LABEL, "v.feature", array_to_vector("v.slots").alias(fx.FEATURES))
+    return dict(model.transform(tested).groupBy("feature").agg(rmse(LABEL, "prediction")).collect())
+
+
+def delay_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the boosted trees' test error grows when a feature's values are shuffled."""
+    prep, feats = feature_table(spark, tables_dir)
+    boosted = training.Candidate("boosted", {"maxDepth": 7, "maxBins": 400})
+    model = training.make_estimator(boosted, 1.0, fx.category_arity(prep)).fit(feats.filter(F.col("side") == "train"))
+    errors = shuffled_errors(model, feats.filter(F.col("side") == "test"))
+    feats.unpersist()
+    whole = errors.pop("", None)
+    ranked = sorted(FEATURE_SLOTS, key=lambda name: -errors[name]) if errors else []
+    return spark.createDataFrame([(name, whole, errors[name], errors[name] - whole, rank)
+                                  for rank, name in enumerate(ranked, start=1)],
+                                 "feature string, rmse double, shuffled_rmse double, increase double, rank int")
+
+
 def random_forest_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty seeded trees of depth 10: error per side."""
     return _side_report(spark, tables_dir, training.Candidate(

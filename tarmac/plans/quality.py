@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import clock
+from tarmac.functions.calendar import flight_date
 from tarmac.operators import cleaning, profiling
 from tarmac.operators.cleaning import is_missing, one_per_record
-from tarmac.operators.joins import broadcast_dimension, complete_aircraft
+from tarmac.operators.joins import aircraft_on_date, broadcast_dimension, complete_aircraft
 from tarmac.schemas import JUNK_TAILS, LABEL, LABEL_HIGH, LABEL_LOW
 from tarmac.session import read_table, run_dir
 
@@ -157,6 +158,13 @@ def aircraft_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(no_tail, 1)).alias("no_tail"))
 
 
+def aircraft_record_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one aircraft record that was valid on the date of every flight."""
+    flights = one_per_record(_flights(spark, tables_dir).select("RecordId", "TailNum", flight_date().alias("flight_date")))
+    return aircraft_on_date(flights, read_table(spark, tables_dir, "aircraft")).select(
+        "RecordId", "TailNum", "issue_date", "PlaneYear", "PlaneModel", "PlaneEngineType")
+
+
 def training_row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows left after each preparation step of training, in order."""
     flights = _flights(spark, tables_dir)

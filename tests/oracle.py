@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["flights", "aircraft", "upload_lines", "code_maps", "holidays", "airport_zones"]
+TABLES = ["flights", "aircraft", "upload_lines", "code_maps", "holidays", "airport_zones", "rotations"]
 
 _DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",

@@ -13,12 +13,13 @@ COLUMNS = [("Id", "bigint"), ("Name", "string"), ("Delay", "double"), ("Hour", "
 
 
 def test_headers_may_differ_and_text_is_kept(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Id,Name,Delay,Hour\n1,"x, ""y"" ",1.0E7,5\n2,000000,NA,7.0\n')
+    (tmp_path / "a.csv").write_text('Id,Name,Delay,Hour\n1,"x, ""y"" ",1.0E7,5\n2,000000,NA,7.0\n5,q,1,15.7\n6,q,1,1.5E1\n')
     (tmp_path / "b.csv.bz2").write_bytes(bz2.compress(b"Hour,Extra,Id\n9,?,3\n-,?,4\n"))
     (tmp_path / "empty.csv").write_text("")
     rows = read_csv_by_header(spark, str(tmp_path), COLUMNS).collect()
     assert sorted(map(tuple, rows)) == [
-        (1, 'x, "y" ', 1.0e7, 5), (2, "000000", None, 7), (3, None, None, 9), (4, None, None, None)]
+        (1, 'x, "y" ', 1.0e7, 5), (2, "000000", None, 7), (3, None, None, 9), (4, None, None, None),
+        (5, "q", 1.0, None), (6, "q", 1.0, 15)]
 
 
 @pytest.mark.parametrize("labels", [["A", "A ", " a", 'b"c', "d,e"]])
