@@ -8,6 +8,8 @@ registry and reused by later queries of the same session on the same input.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -200,6 +202,8 @@ def delay_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     errors = shuffled_errors(model, feats.filter(F.col("side") == "test"))
     feats.unpersist()
     whole = errors.pop("", None)
+    # The order of a sum changes its last digits; that is no increase.
+    errors = {name: whole if math.isclose(error, whole, rel_tol=1e-12) else error for name, error in errors.items()}
     ranked = sorted(FEATURE_SLOTS, key=lambda name: -errors[name]) if errors else []
     return spark.createDataFrame([(name, whole, errors[name], errors[name] - whole, rank)
                                   for rank, name in enumerate(ranked, start=1)],
