@@ -16,7 +16,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.schemas import FIXED_PARAMS, SEED
+from tarmac.schemas import CATEGORY_COLUMNS, FIXED_PARAMS, SEED
 from tarmac.session import list_dirs, path_exists, work_dir
 
 
@@ -68,6 +68,24 @@ def latest_run(spark: SparkSession, tables_dir: str, candidates: list) -> str |
     return None
 
 
+def _preparations(spark: SparkSession, tables_dir: str) -> str:
+    return f"{work_dir(spark)}/models/{input_fingerprint(spark, tables_dir)}-preparation"
+
+
+def new_preparation(spark: SparkSession, tables_dir: str) -> str:
+    """A new folder for the feature table, the fitted preparation and, written last, the dictionaries."""
+    return f"{_preparations(spark, tables_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_preparation(spark: SparkSession, tables_dir: str) -> str | None:
+    """The newest folder from :func:`new_preparation` that was written to its end."""
+    root = _preparations(spark, tables_dir)
+    for name in reversed(list_dirs(spark, root)):
+        if path_exists(spark, f"{root}/{name}/dictionaries/{CATEGORY_COLUMNS[-1]}/_SUCCESS"):
+            return f"{root}/{name}"
+    return None
+
+
 def load_model(run: str) -> PipelineModel:
     return PipelineModel.load(f"{run}/model")
 

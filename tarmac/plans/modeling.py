@@ -30,6 +30,14 @@ from tarmac.sources.dictionaries import write_dictionary
 
 TRAINING_COLUMNS = ["RecordId", "TailNum"] + FEATURE_SLOTS + [LABEL]
 
+# The usual setting of each model family, used where nothing is tuned.
+SETTINGS = {
+    "linear": training.Candidate("linear", {"regParam": 0.01, "elasticNetParam": 0.0}),
+    "tree": training.Candidate("tree", {"maxDepth": 10, "maxBins": 300}),
+    "boosted": training.Candidate("boosted", {"maxDepth": 7, "maxBins": 400}),
+    "forest": training.Candidate("forest", {"maxDepth": 10, "numTrees": 20, "maxBins": 400}),
+}
+
 
 def training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.training_rows(read_table(spark, tables_dir, "flights"),
@@ -41,7 +49,7 @@ def training_input(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIT_ROWS = 50_000
 
 
-def _in_fixed_order(df: DataFrame, rows: int) -> DataFrame:
+def in_fixed_order(df: DataFrame, rows: int) -> DataFrame:
     """Deal rows to partitions by record id and sort them, whatever the cluster's size."""
     return (df.repartition(rows // FIT_ROWS + 1, "RecordId")
             .sortWithinPartitions("RecordId", vector_to_array(F.col(fx.FEATURES))))
@@ -58,7 +66,7 @@ def feature_table(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel,
     prep = fx.fit_preparation(rows)
     feats = fx.drop_helpers(prep.transform(rows))
     feats = splits.with_fold(splits.with_side(feats))
-    feats = _in_fixed_order(feats, rows.count()).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = in_fixed_order(feats, rows.count()).persist(StorageLevel.MEMORY_AND_DISK)
     feats.count()
     rows.unpersist()
     return prep, feats
@@ -95,7 +103,7 @@ def category_code_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_feature_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 14-slot feature table; writes it, the dictionaries and the fitted preparation."""
     prep, feats = feature_table(spark, tables_dir)
-    out = run_dir(spark, "training_features")
+    out = registry.new_preparation(spark, tables_dir)
     table = fx.with_slot_columns(feats).select(*TRAINING_COLUMNS, fx.FEATURES)
     table.write.parquet(f"{out}/features")
     prep.write().save(f"{out}/preparation")
@@ -140,8 +148,7 @@ def linear_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the ridge fit (penalty 0.01) on the training side."""
     prep, feats = feature_table(spark, tables_dir)
     train = feats.filter(F.col("side") == "train")
-    cand = training.Candidate("linear", {"regParam": 0.01, "elasticNetParam": 0.0})
-    model = training.make_estimator(cand, training.penalty_scale(train),
+    model = training.make_estimator(SETTINGS["linear"], training.penalty_scale(train),
                                     fx.category_arity(prep)).fit(train)
     rows = [(name, float(w)) for name, w in zip(FEATURE_SLOTS, model.coefficients.toArray())]
     rows.append(("intercept", float(model.intercept)))
@@ -150,15 +157,14 @@ def linear_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decision_tree_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tree of depth 10 (300 bins, raised to the category count): error per side."""
-    return _side_report(spark, tables_dir,
-                        training.Candidate("tree", {"maxDepth": 10, "maxBins": 300}))
+    return _side_report(spark, tables_dir, SETTINGS["tree"])
 
 
 def tree_depth_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaves and error per side of the depth-10 tree when cut at each depth, from one fit."""
     prep, feats = feature_table(spark, tables_dir)
-    tree = training.make_estimator(training.Candidate("tree", {"maxDepth": 10, "maxBins": 300}), 1.0,
-                                   fx.category_arity(prep)).fit(feats.filter(F.col("side") == "train"))
+    tree = training.make_estimator(SETTINGS["tree"], 1.0, fx.category_arity(prep)).fit(
+        feats.filter(F.col("side") == "train"))
     table = depth_table(spark, tree)
     scored = with_depth_predictions(tree, feats.select("side", LABEL, fx.FEATURES), table, "by_depth")
     depths = range(len(table.leaves))
@@ -172,8 +178,7 @@ def tree_depth_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_trees_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty depth-7 boosted trees, step 0.1: error per side."""
-    return _side_report(spark, tables_dir,
-                        training.Candidate("boosted", {"maxDepth": 7, "maxBins": 400}))
+    return _side_report(spark, tables_dir, SETTINGS["boosted"])
 
 
 def shuffled_errors(model: Model, rows: DataFrame) -> dict[str, float]:
@@ -197,8 +202,8 @@ def shuffled_errors(model: Model, rows: DataFrame) -> dict[str, float]:
 def delay_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much the boosted trees' test error grows when a feature's values are shuffled."""
     prep, feats = feature_table(spark, tables_dir)
-    boosted = training.Candidate("boosted", {"maxDepth": 7, "maxBins": 400})
-    model = training.make_estimator(boosted, 1.0, fx.category_arity(prep)).fit(feats.filter(F.col("side") == "train"))
+    model = training.make_estimator(SETTINGS["boosted"], 1.0, fx.category_arity(prep)).fit(
+        feats.filter(F.col("side") == "train"))
     errors = shuffled_errors(model, feats.filter(F.col("side") == "test"))
     feats.unpersist()
     whole = errors.pop("", None)
@@ -212,16 +217,14 @@ def delay_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def random_forest_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty seeded trees of depth 10: error per side."""
-    return _side_report(spark, tables_dir, training.Candidate(
-        "forest", {"maxDepth": 10, "numTrees": 20, "maxBins": 400}))
+    return _side_report(spark, tables_dir, SETTINGS["forest"])
 
 
 def cross_validated_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-fold validation RMSE of the ridge setting under keyed 5-fold cross-validation."""
     prep, feats = feature_table(spark, tables_dir)
     train = feats.filter(F.col("side") == "train")
-    cand = training.Candidate("linear", {"regParam": 0.01, "elasticNetParam": 0.0})
-    est = training.make_estimator(cand, training.penalty_scale(train), fx.category_arity(prep))
+    est = training.make_estimator(SETTINGS["linear"], training.penalty_scale(train), fx.category_arity(prep))
     rows = training.per_fold_rmse(train, est)
     return spark.createDataFrame(rows, "fold int, rows bigint, rmse double")
 
