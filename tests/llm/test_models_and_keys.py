@@ -114,6 +114,23 @@ def test_roles_are_the_same_in_blocks(spark, sf001, monkeypatch):
     assert sorted(map(tuple, transcripts.recover_roles(held_out, *learned).collect())) == whole
 
 
+def test_a_text_with_several_speakers_is_parsed(spark, sf001, monkeypatch):
+    learned = transcripts.learn_roles(read_table(spark, sf001, "conversations"))
+    # Chat turns made up for the test.
+    texts = ["User:\nWhere is it?\n\nAssistant: Here.\nOr there.\n**User**: Thanks", "No speaker is named.\nNowhere.", None, ""]
+    rows = [(1, 0, texts[0])] + [(2, 0, texts[1])] * 5 + [(None, None, t) for t in texts[1:]]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, text string").withColumn("place", F.lit("own"))
+    found = transcripts.recover_roles(turns, *learned).collect()
+    parsed = sorted((r.part, r.speaker, r.text) for r in found if r.conv_id == 1)
+    assert parsed == [(0, "user", "User:\nWhere is it?\n"), (1, "assistant", "Assistant: Here.\nOr there."),
+                      (2, "user", "**User**: Thanks")]
+    assert sorted((r.text for r in found if r.conv_id != 1), key=str) == sorted([texts[1]] * 6 + texts[2:], key=str)
+    assert transcripts.recover_roles(turns.limit(0), *learned).count() == 0
+    monkeypatch.setattr(transcripts, "BLOCK_TURNS", 2)
+    sizes = transcripts.in_blocks(turns).groupBy("block").count().agg(F.max("count"), F.sum("count")).first()
+    assert sizes[0] <= 2 and sizes[1] == len(rows)
+
+
 def test_rendering_drops_the_marker(spark):
     frame = spark.createDataFrame([("user", "User: Hi"), ("assistant", "no marker"), ("user", None)], "s string, t string")
     got = [r[0] for r in frame.select(transcripts.render_turn(F.col("s"), F.col("t"))).collect()]
