@@ -1,8 +1,10 @@
-"""Find licence notices by comparing lines and whole texts with templates.
+"""Find licence notices by comparing parts of texts with templates.
 
-Both sides are reduced to lower-case words and their sets of word pairs.  A template
-matches if the Dice coefficient of the two sets is high enough.  That bounds how far
-the set sizes can differ, so most templates are ruled out by size alone.
+Both sides are reduced to lower-case words and their sets of word pairs, so line breaks,
+case and punctuation don't matter.  A template matches where the Dice coefficient of its
+set and that of equally many words of the text is high enough.  That bounds how far the
+set sizes can differ and how many pairs must be shared, which rules out most templates
+before any part of a text is compared.
 """
 
 from __future__ import annotations
@@ -15,26 +17,11 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import words
 from tarmac.llm.decontamination import ALPHANUMERIC
+from tarmac.llm.licence_texts import NOTICES, TITLES
 from tarmac.session import read_table
 
 LEAST_DICE = 0.75
 
-#: Usual one-line notices, by SPDX licence identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
-    ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0"),
-]
-
 FOUND = "array<struct<licence:string,dice:double>>"
 
 
@@ -81,27 +68,89 @@ def match_templates(texts: pa.Array, templates: list[str], least: float = LEAST_
     return best, dice
 
 
-def _find(texts: pa.Array, notices: list[tuple[str, str]], least: float) -> pa.Array:
-    lines = pc.split_pattern(texts.fill_null(""), "\n")
-    names, templates = [n for n, _ in notices], [t for _, t in notices]
+def _sums(first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places the number of ranges, ``last`` included, that hold it."""
+    real = first <= last
+    return np.cumsum(np.bincount(first[real], minlength=n + 1) - np.bincount(last[real] + 1, minlength=n + 1))[:n]
+
+
+def window_dice(codes: np.ndarray, wanted: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Dice coefficient of a template with the ``width`` word pairs from each place on.
+
+    ``wanted`` marks the pairs that the template has, ``size`` is its number of distinct pairs.
+    A pair counts for the windows that hold it but not its last occurrence before.
+    """
+    places, windows = np.arange(len(codes)), len(codes) - width + 1
+    order = np.argsort(codes, kind="stable")
+    before = np.full(len(codes), -1)
+    again = codes[order[1:]] == codes[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    first, last = np.maximum(before + 1, places - width + 1).clip(0), np.minimum(places, windows - 1)
+    return 2 * _sums(first[wanted], last[wanted], windows) / (_sums(first, last, windows) + size)
+
+
+def find_notices(texts: pa.Array, templates: list[str], least: float = LEAST_DICE) -> list[list[tuple[int, float]]]:
+    """Templates found anywhere in each text, with their Dice coefficients.
+
+    Where several fit the same words, the most similar one counts, then the longest.
+    """
+    which, code = _pairs(pa.array(templates, pa.string()))
+    known, widths = np.unique(code), np.bincount(which, minlength=len(templates))
+    member = np.zeros((len(known), len(templates)), dtype=bool)
+    member[np.searchsorted(known, code), which] = True
+    sizes = member.sum(axis=0)
+    owner, code = _pairs(texts)
+    place = np.searchsorted(known, code)
+    place[np.append(known, 0)[place] != code] = len(known)
+    out: list[list[tuple[int, float]]] = [[] for _ in range(len(texts))]
+    pairs = np.unique(owner[place < len(known)] * len(known) + place[place < len(known)])
+    if not len(pairs):
+        return out
+    some, start = np.unique(pairs // len(known), return_index=True)
+    shared = np.add.reduceat(member[pairs % len(known)], start, axis=0, dtype=np.int64)
+    possible = (shared * (2 - least) >= least * sizes) & (sizes > 0)
+    for text, fits in zip(some[possible.any(axis=1)], possible[possible.any(axis=1)]):
+        low, high = np.searchsorted(owner, [text, text + 1])
+        own, ranks = code[low:high], np.append(place[low:high], len(known))[:-1]
+        hits = []
+        for number in np.flatnonzero(fits):
+            width = min(widths[number], len(own))
+            dice = window_dice(own, np.append(member[:, number], False)[ranks], width, sizes[number])
+            hits += [(-dice[at], -width, at, number) for at in np.flatnonzero(dice >= least)]
+        taken = np.zeros(len(own), dtype=bool)
+        for dice, width, at, number in sorted(hits):
+            if not taken[at:at - width].any():
+                taken[at:at - width] = True
+                out[text].append((int(number), float(-dice)))
+    return out
+
+
+def _find(texts: pa.Array, notices: list[tuple[str, str]], titles: list[tuple[str, str]], least: float) -> pa.Array:
     found: list[dict[str, float]] = [{} for _ in range(len(texts))]
-    for units, owner in ((lines.flatten(), pc.list_parent_indices(lines).to_numpy()),
-                         (texts, np.arange(len(texts)))):
-        best, dice = match_templates(units, templates, least)
-        for at in np.flatnonzero(best >= 0):
-            own, name = found[owner[at]], names[best[at]]
-            own[name] = max(own.get(name, 0.0), float(dice[at]))
+
+    def add(text: int, name: str, dice: float) -> None:
+        found[text][name] = max(found[text].get(name, 0.0), dice)
+
+    for text, matches in enumerate(find_notices(texts, [t for _, t in notices], least)):
+        for number, dice in matches:
+            add(text, notices[number][0], dice)
+    lines = pc.split_pattern(texts.fill_null(""), "\n")
+    best, dice = match_templates(lines.flatten(), [t for _, t in titles], least)
+    owner = pc.list_parent_indices(lines).to_numpy()
+    for at in np.flatnonzero(best >= 0):
+        add(owner[at], titles[best[at]][0], float(dice[at]))
     return pa.array([[{"licence": n, "dice": d} for n, d in sorted(own.items())] for own in found],
                     pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64())])))
 
 
-def find_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, least: float = LEAST_DICE,
-                  text: str = "text", found: str = "licences") -> DataFrame:
+def find_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, titles: list[tuple[str, str]] = TITLES,
+                  least: float = LEAST_DICE, text: str = "text", found: str = "licences") -> DataFrame:
     """``docs`` with the licences found in each text and their best Dice coefficients.
 
-    The list is sorted by licence; it is empty for null texts and texts without a notice.
+    Notices may stand anywhere in a text, titles must fill a line.  The list is sorted by
+    licence; it is empty for null texts and texts without a notice.
     """
-    scan = F.arrow_udf(lambda texts: words.by_block(lambda part: _find(part, notices, least), texts), FOUND)
+    scan = F.arrow_udf(lambda texts: words.by_block(lambda part: _find(part, notices, titles, least), texts), FOUND)
     return docs.withColumn(found, scan(F.col(text)))
 
 

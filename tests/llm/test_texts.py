@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -157,3 +158,30 @@ def test_licence_notices(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     got = {r.doc_id: [x.licence for x in r.licences] for r in licences.find_licences(docs).collect()}
     assert got == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: []}
+
+
+def test_licence_texts_headers_and_titles(spark):
+    known = dict(reversed(licences.NOTICES[:-1]))
+    grant = next(t for n, t in licences.NOTICES if n == "MIT" and t.startswith("Permission"))
+    gpl = next(t for n, t in licences.NOTICES if n == "GPL-3.0" and t.startswith("This program"))
+    three = next(t for n, t in licences.NOTICES if n == "BSD-3-Clause" and t.startswith("Redistribution"))
+    # Texts made up around real notices.
+    cases = [("MIT License", ["MIT"]), ("// SPDX-License-Identifier: Apache-2.0\nint main;", ["Apache-2.0"]),
+             (grant.replace(" ", "\n * ", 12), ["MIT"]), ("word " * 3000 + gpl + " end" * 3000, ["GPL-3.0"]),
+             ("Copyright (c) 2020 Jane Doe. Released under the MIT License.", ["MIT"]),
+             (three.replace("the copyright holder", "Example Limited"), ["BSD-3-Clause"]),
+             ("We like the MIT license and you may use this software.", []),
+             (f"{gpl} {grant}", ["GPL-3.0", "MIT"]), (" ".join([known["CC-BY-SA-4.0"]] * 50), ["CC-BY-SA-4.0"])]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    got = {r.doc_id: [x.licence for x in r.licences] for r in licences.find_licences(docs).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases)}
+
+
+def test_window_dice_equals_plain_sets():
+    draw = np.random.default_rng(4)
+    for _ in range(50):
+        codes, template = draw.integers(0, 12, draw.integers(1, 40)), set(draw.integers(0, 12, 6).tolist())
+        width = int(draw.integers(1, len(codes) + 1))
+        got = licences.window_dice(codes, np.isin(codes, list(template)), width, len(template))
+        sets = [set(codes[i:i + width].tolist()) for i in range(len(codes) - width + 1)]
+        assert got == pytest.approx([2 * len(s & template) / (len(s) + len(template)) for s in sets])
