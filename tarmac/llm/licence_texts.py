@@ -12,6 +12,11 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright to this work"),
+    ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-1.0", "This program is free software; you can redistribute it and/or modify it under the terms of "
+     "the GNU General Public License as published by the Free Software Foundation; either version 1, or (at "
+     "your option) any later version."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of "
@@ -26,6 +31,10 @@ NOTICES = [
     ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of "
      "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of "
      "the License, or (at your option) any later version."),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.0", "This library is free software; you can redistribute it and/or modify it under the terms of "
+     "the GNU Library General Public License as published by the Free Software Foundation; either version 2 of "
+     "the License, or (at your option) any later version."),
     ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of "
      "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 "
