@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from tarmac.llm import words
 from tarmac.llm.fm_index import FmIndex
-from tarmac.session import read_table
+from tarmac.session import cut_lineage, read_table
 
 WINDOW_WORDS = 10
-#: Benchmark text sent to the tasks at a time; a larger benchmark takes several rounds.
+#: Benchmark text sent to the tasks at a time; a larger benchmark takes several rounds, each
+#: finished and written before the next.
 BENCHMARK_BYTES = 32 << 20
+#: Windows written out as words and searched at a time.
+SEARCHED_WINDOWS = 1 << 18
 
 #: Words are runs of ASCII letters (lower-cased), digits and all other characters beyond ASCII.
 ALPHANUMERIC = words.byte_table(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
@@ -31,10 +34,14 @@ FOUND = "struct<n_words:bigint,spans:array<struct<start:int,stop:int>>,items:arr
 
 
 class Windows(NamedTuple):
-    """Distinct windows of the benchmark texts by length, as numbers of known words."""
+    """Distinct windows of the benchmark texts by length, as places where they begin in ``symbols``.
+
+    ``symbols`` are the words of all texts in a row, as numbers of known words from 1 up.
+    """
 
     known: np.ndarray
-    patterns: dict[int, np.ndarray]
+    symbols: np.ndarray
+    begins: dict[int, np.ndarray]
     owners: dict[int, tuple[np.ndarray, np.ndarray]]
     items: np.ndarray
 
@@ -43,19 +50,23 @@ def benchmark_windows(items: pa.Array, texts: pa.Array, width: int) -> Windows:
     """Windows of ``width`` words; a shorter text is one window.  ``owners`` links windows to items."""
     found = words.words_of(texts, ALPHANUMERIC)
     known, numbers = np.unique(found.codes, return_inverse=True)
+    symbols = (numbers + 1).astype(np.int32)
     by_width: dict[int, list[tuple[int, np.ndarray]]] = {}
     for item, (low, high) in enumerate(zip(found.first[:-1], found.first[1:])):
         if high > low:
             size = min(width, high - low)
-            rows = np.lib.stride_tricks.sliding_window_view(numbers[low:high] + 1, size)
-            by_width.setdefault(int(size), []).append((item, rows))
-    patterns, owners = {}, {}
+            by_width.setdefault(int(size), []).append((item, np.arange(low, high - size + 1, dtype=np.int32)))
+    begins, owners = {}, {}
     for size, parts in by_width.items():
-        patterns[size], which = np.unique(np.concatenate([r for _, r in parts]), axis=0, return_inverse=True)
-        item = np.repeat([i for i, _ in parts], [len(r) for _, r in parts])
+        every = np.concatenate([b for _, b in parts])
+        rows = np.lib.stride_tricks.sliding_window_view(symbols, size)[every]
+        _, first, which = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+        begins[size] = every[first]
+        item = np.repeat(np.array([i for i, _ in parts], dtype=np.int32), [len(b) for _, b in parts])
         order = np.argsort(which.ravel(), kind="stable")
-        owners[size] = (np.searchsorted(which.ravel()[order], np.arange(len(patterns[size]) + 1)), item[order])
-    return Windows(known, patterns, owners, np.array(items.to_pylist(), dtype=object))
+        ends = np.searchsorted(which.ravel()[order], np.arange(len(first) + 1)).astype(np.int32)
+        owners[size] = (ends, item[order])
+    return Windows(known, symbols, begins, owners, np.array(items.to_pylist(), dtype=object))
 
 
 def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,18 +92,21 @@ def find_windows(texts: pa.Array, windows: Windows) -> pa.Array:
     text_opens, text_closes = text_opens[:n], text_closes[1:]
     opens = np.flatnonzero((symbols > 0) & (text_opens | np.append(True, symbols[:-1] == 0)[:n]))
     closes = np.flatnonzero((symbols > 0) & (text_closes | np.append(symbols[1:] == 0, True)[:n])) + 1
-    long = closes - opens >= min(windows.patterns, default=n + 1)
+    long = closes - opens >= min(windows.begins, default=n + 1)
     if long.any():
         source, run = _ranges(opens[long] - 1, closes[long])
         new = np.append(True, run[1:] != run[:-1])
         text = np.append(np.where(new, 0, symbols[source]), 0)
         index = FmIndex(text)
-        for size, patterns in windows.patterns.items():
+        parts = [(size, low) for size, begins in windows.begins.items() for low in range(0, len(begins), SEARCHED_WINDOWS)]
+        for size, low in parts:
+            begins = windows.begins[size][low:low + SEARCHED_WINDOWS]
+            patterns = np.lib.stride_tricks.sliding_window_view(windows.symbols, size)[begins]
             rows, which = _ranges(*index.search(patterns))
             starts = source[index.locate(rows)]
             hit |= words.covered(starts, starts + size, n)
             first, items = windows.owners[size]
-            seen = np.unique(np.column_stack([owner[starts], which]), axis=0)
+            seen = np.unique(np.column_stack([owner[starts], which + low]), axis=0)
             at, row = _ranges(first[seen[:, 1]], first[seen[:, 1] + 1])
             pairs.append(np.column_stack([seen[row, 0], items[at]]))
     start = np.flatnonzero(hit & (text_opens | ~np.append(False, hit[:-1])[:n]))
@@ -130,6 +144,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", leaks:
             lambda block: find_windows(block, shared.value), texts), FOUND)
         found.append(f"{leaks}_{i}")
         docs = docs.withColumn(found[-1], search(F.col(text)))
+        if rounds > 1:  # else one task would hold the windows of all rounds
+            docs = cut_lineage(docs)
+            shared.unpersist()
     if rounds == 1:
         return docs.drop(leaks).withColumnRenamed(found[0], leaks)
     return docs.withColumn(leaks, F.struct(

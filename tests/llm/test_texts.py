@@ -185,3 +185,23 @@ def test_window_dice_equals_plain_sets():
         got = licences.window_dice(codes, np.isin(codes, list(template)), width, len(template))
         sets = [set(codes[i:i + width].tolist()) for i in range(len(codes) - width + 1)]
         assert got == pytest.approx([2 * len(s & template) / (len(s) + len(template)) for s in sets])
+
+
+def test_windows_are_searched_in_parts(monkeypatch):
+    import pyarrow as pa
+
+    texts = pa.array(list(_texts().values()), pa.string())
+    windows = decontamination.benchmark_windows(pa.array([str(i) for i in range(20)]), texts[:20], 10)
+    whole = decontamination.find_windows(texts, windows)
+    monkeypatch.setattr(decontamination, "SEARCHED_WINDOWS", 7)
+    assert decontamination.find_windows(texts, windows).equals(whole)
+
+
+def test_benchmark_windows_take_little_memory():
+    import pyarrow as pa
+
+    draw = np.random.default_rng(8)
+    texts = pa.array([" ".join(map(str, draw.integers(1000, 99999, 200))) for _ in range(500)])
+    found = decontamination.benchmark_windows(pa.array([str(i) for i in range(500)]), texts, 10)
+    held = [found.known, found.symbols, *found.begins.values(), *(part for own in found.owners.values() for part in own)]
+    assert len(found.begins[10]) == 500 * 191 and sum(part.nbytes for part in held) < 5 * texts.nbytes
