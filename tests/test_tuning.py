@@ -86,8 +86,15 @@ def test_the_winner_is_saved_and_scores_as_reported(spark, sf0001):
 
 def test_training_rows_keep_their_order_on_any_cluster(spark, sf0001):
     _, features = modeling.feature_table(spark, sf0001)
-    dealt = modeling._in_fixed_order(features.repartition(7), 120_000)
-    again = modeling._in_fixed_order(features.repartition(2), 120_000)
+    dealt = modeling.in_fixed_order(features.repartition(7), 120_000)
+    again = modeling.in_fixed_order(features.repartition(2), 120_000)
     place = F.spark_partition_id().alias("part")
     rows = [[tuple(r) for r in frame.select(place, "RecordId", "features").collect()] for frame in (dealt, again)]
     assert rows[0] == rows[1] and {r[0] for r in rows[0]} == {0, 1, 2}
+
+
+def test_large_tables_are_fitted_in_few_partitions(spark, sf0001):
+    assert [modeling.fit_partitions(n) for n in (0, 49_999, 120_000, 1_000_000)] == [1, 1, 3, 21]
+    assert modeling.fit_partitions(180_000_000) == 204
+    _, features = modeling.feature_table(spark, sf0001)
+    assert set(features.columns) == {*modeling.MODEL_COLUMNS, "side", "fold"}
