@@ -29,10 +29,11 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 #: States that are remembered; beyond, steps of pieces that aren't long are worked out each time.
-MOST_STATES = 1 << 16
+MOST_STATES = 1 << 15
 LONG_PIECE = 256
-#: Encoded pieces, and checked pairs of tokens, that are remembered.
-MOST_PIECES = 1 << 19
+#: Encoded pieces, and checked pairs of tokens, that are remembered.  Every Python worker has its
+#: own, so that they take up memory once for each core.
+MOST_PIECES = 1 << 18
 #: Pieces, or tokens, handled at a time in long texts.
 STREAM_ITEMS = 1 << 18
 #: Seconds without work after which a worker frees its encoder, so that later stages have the memory.

@@ -34,6 +34,13 @@ def test_encoding_equals_tiktoken(spark, ranks_path):
         assert row.decoded == (row.text or "")
 
 
+def test_encoder_remembers_a_bounded_number_of_pieces():
+    pieces = bpe.Pieces({bytes([byte]): byte for byte in range(256)})
+    numbers = " ".join(map(str, range(100_000, 370_000)))  # made up, all different
+    assert pieces.encode(numbers) == b"".join(bytes([byte, 0, 0, 0]) for byte in numbers.encode())
+    assert len(pieces) <= 1 << 18
+
+
 def test_decoder_waits_for_whole_characters():
     tokens = ["é中".encode()[i:i + 1] for i in range(5)]
     assert list(bpe.decode_stream(range(5), tokens, items=1)) == ["", "é", "", "", "中", ""]
