@@ -59,6 +59,30 @@ def test_quality_without_labels_keeps_everything(spark, sf0001):
     assert ranking.score_quality(docs, learned).where(F.col("score") < ranking.CUT_SCORE - 1e-9).count() == 0
 
 
+def test_quality_learns_from_every_labelled_text(spark):
+    # Made-up texts.
+    texts = [(i, "plain words here", 1) for i in range(300)] + [(i, "plain ## words", 0) for i in range(300, 340)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int").where(
+        ~ranking.is_held_out(F.col("doc_id")))
+    good, poor = (rows.where(F.col("quality") == kind).count() for kind in (1, 0))
+    dealt = ranking.in_blocks(rows.select("doc_id", (F.col("quality") == 1).alias("good"), F.array(
+        F.col("doc_id").cast("double")).alias("features")), good, poor, block_texts=4).collect()
+    assert all(row.above and row.below for row in dealt)
+    assert {f[0] for row in dealt for f in row.above + row.below} == {r.doc_id for r in rows.collect()}
+    learned = ranking.learn_quality(rows, rows, block_texts=4)
+    assert [r.score >= ranking.CUT_SCORE - 1e-9 for r in ranking.score_quality(rows, learned).orderBy("doc_id").collect()
+            ] == [True] * good + [False] * poor
+
+
+def test_pair_sums_are_those_of_all_pairs():
+    draw = np.random.default_rng(1)
+    above, below, weights = draw.normal(size=(5, 3)), draw.normal(size=(4, 3)), draw.normal(size=3)
+    apart = (above[:, None] - below).reshape(-1, 3)
+    wrong = 1 / (1 + np.exp(apart @ weights))
+    expected = [[20], -apart.T @ wrong, ((apart.T * (wrong * (1 - wrong))) @ apart).ravel()]
+    assert np.allclose(ranking.pair_sums(above, below, weights), np.concatenate(expected))
+
+
 def test_shards_differ_by_one_row_and_move_little(spark):
     rows = spark.range(1001).selectExpr("if(id < 50, 7, id) AS id", "'x' AS shard")
     placed = {n: sharding.assign_shards(rows, "id", n) for n in (8, 9)}
