@@ -98,3 +98,9 @@ def test_large_tables_are_fitted_in_few_partitions(spark, sf0001):
     assert modeling.fit_partitions(180_000_000) == 204
     _, features = modeling.feature_table(spark, sf0001)
     assert set(features.columns) == {*modeling.MODEL_COLUMNS, "side", "fold"}
+
+
+def test_a_search_fits_on_few_partitions(spark):
+    rows = spark.range(1000).repartition(7)
+    assert [training.in_few_partitions(rows, n).rdd.getNumPartitions() for n in (0, 245_000, 900_001, 9_000_000)] == [1, 1, 4, 7]
+    assert training.in_few_partitions(rows, 245_000).count() == 1000
