@@ -237,3 +237,11 @@ def test_degenerate_inputs_give_nulls_not_errors(spark):
     assert row.h_statistic is None and row.p_value is None
     single = spark.createDataFrame([("a", 1.0)], "g string, x double")
     assert stats.kruskal_wallis(single, "g", "x").first().h_statistic is None
+
+
+def test_records_are_shuffled_before_repeats_are_dropped(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "RecordId long, note string")
+    kept = cleaning.one_per_record(rows)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+    assert sorted(row.note for row in kept.collect()) == ["a", "b", "c"]
