@@ -30,6 +30,11 @@ def test_elastic_net_solves_the_stated_problem(spark, mix):
     assert model.coefficients[0] == pytest.approx(want, rel=2e-3)
 
 
+def test_boosting_stores_no_row_places():
+    estimator = training.make_estimator(modeling.SETTINGS["boosted"], 1.0, 301)
+    assert not estimator.getCacheNodeIds()
+
+
 def test_cut_trees_equal_shallow_ones(spark, sf0001):
     prep, features = modeling.feature_table(spark, sf0001)
     arity = modeling.fx.category_arity(prep)
