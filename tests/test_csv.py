@@ -5,7 +5,9 @@ from __future__ import annotations
 import bz2
 
 import pytest
+from pyspark.sql import functions as F
 
+from tarmac.sources import uploads
 from tarmac.sources.csv import read_csv_by_header
 from tarmac.sources.dictionaries import read_dictionary, write_dictionary
 
@@ -28,3 +30,13 @@ def test_dictionary_labels_come_back_unchanged(spark, tmp_path, labels):
     write_dictionary(codes, str(tmp_path / "codes"))
     back = read_dictionary(spark, str(tmp_path / "codes"), "Name").orderBy("NameIndex").collect()
     assert [r["Name"] for r in back] == labels
+
+
+def test_uploaded_fields_are_cleaned_once_for_all_columns(spark, capsys):
+    """The line is made up; a plan that cleans each of its columns apart is too long to be compiled."""
+    lines = spark.createDataFrame([("a.csv", 2, ' 7 ," AA ",NA,"",x,1.50\r')], "file_name string, line_no int, line string")
+    names = ["Month", "UniqueCarrier", "Year", "Origin", "DepTime", "Distance"]
+    parsed = uploads.parse_with_header(lines.withColumn("header_names", F.array(*map(F.lit, names))))
+    assert parsed.select(*names, "failed_columns").collect() == [(7, " AA ", None, None, None, 1.5, "DepTime")]
+    parsed.explain()
+    assert capsys.readouterr().out.count("trim(") <= 2
