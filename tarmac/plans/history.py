@@ -26,6 +26,18 @@ def _row_hash() -> Column:
     return F.xxhash64(*[F.col(c) + F.lit(0.0) if FLIGHT_TYPES[c] == "double" else F.col(c) for c in FLIGHT_COLUMN_NAMES])
 
 
+def possible_copies(history: DataFrame, new: DataFrame) -> DataFrame:
+    """Flight columns of the history rows that have the hash of a new row.
+
+    The hashes that both tables hold are found first.  They are few even if there are many new
+    rows, so whole history rows need not be shuffled to be compared.
+    """
+    hashes = broadcast_dimension(new.select(_row_hash().alias("_hash")).distinct())
+    shared = cut_lineage(history.select(_row_hash().alias("_hash")).join(hashes, "_hash", "left_semi").distinct())
+    return (history.select(*FLIGHT_COLUMN_NAMES, _row_hash().alias("_hash"))
+            .join(broadcast_dimension(shared), "_hash", "left_semi").select(*FLIGHT_COLUMN_NAMES))
+
+
 def merge_history(history: DataFrame, new: DataFrame) -> DataFrame:
     """``history`` and the rows of ``new`` that it doesn't hold yet, each once.
 
@@ -34,12 +46,9 @@ def merge_history(history: DataFrame, new: DataFrame) -> DataFrame:
     """
     known = one_per_record(history).select("RecordId", F.lit("flights").alias("source"), *FLIGHT_COLUMN_NAMES)
     new = cut_lineage(new.select(*FLIGHT_COLUMN_NAMES).distinct())
-    hashes = broadcast_dimension(new.select(_row_hash().alias("_hash")).distinct())
-    alike = (history.select(*FLIGHT_COLUMN_NAMES, _row_hash().alias("_hash")).join(hashes, "_hash", "left_semi")
-             .select(*FLIGHT_COLUMN_NAMES))
     last = history.agg(F.max("RecordId")).first()[0] or 0
     # The new rows are all different, so their numbers are the same on every run.
-    added = number_rows(new.subtract(alike), FLIGHT_COLUMN_NAMES, "RecordId", start=last + 1)
+    added = number_rows(new.subtract(possible_copies(history, new)), FLIGHT_COLUMN_NAMES, "RecordId", start=last + 1)
     return known.unionByName(added.withColumn("source", F.lit("upload")))
 
 

@@ -41,6 +41,24 @@ def test_a_merged_file_adds_only_new_flights(spark):
     assert sorted(map(str, other.collect())) == sorted(map(str, merged.collect()))
 
 
+def test_many_new_flights_do_not_shuffle_the_history(spark, monkeypatch, capsys):
+    known = _table(spark, [_flight(n) for n in range(9)], ids=True)
+    new = _table(spark, [_flight(n) for n in range(7, 20)])
+    few = history.broadcast_dimension
+    monkeypatch.setattr(history, "broadcast_dimension", lambda df: few(df, max_rows=5))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        copies = history.possible_copies(known, new)
+        copies.explain()
+        assert sorted(r.FlightNum for r in copies.collect()) == [7, 8]
+    finally:
+        spark.conf.set(key, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_drift_of_one_file_by_hand(spark):
     base = spark.createDataFrame([(float(i), "a") for i in range(11)], "x double, t string")
     file = spark.createDataFrame([("f", 0.5, "a"), ("f", None, "b"), ("f", 99.0, None)], "file_name string, x double, t string")
