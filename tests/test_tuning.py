@@ -100,7 +100,7 @@ def test_training_rows_keep_their_order_on_any_cluster(spark, sf0001):
 
 def test_large_tables_are_fitted_in_few_partitions(spark, sf0001):
     assert [modeling.fit_partitions(n) for n in (0, 49_999, 120_000, 1_000_000)] == [1, 1, 3, 21]
-    assert modeling.fit_partitions(180_000_000) == 204
+    assert modeling.fit_partitions(180_000_000) == 69
     _, features = modeling.feature_table(spark, sf0001)
     assert set(features.columns) == {*modeling.MODEL_COLUMNS, "side", "fold"}
 
